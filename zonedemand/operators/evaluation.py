@@ -82,3 +82,8 @@ def exact_auc(predictions: DataFrame, label: str = "label", score: str = "probab
 def auc_frame(spark: SparkSession, auc: float | None) -> DataFrame:
     """A one-row frame holding an AUC value (null when undefined)."""
     return spark.createDataFrame([(auc,)], StructType([StructField("auc", DoubleType(), True)]))
+
+
+def auc_table(predictions: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
+    """One row holding the exact AUC of ``predictions`` (null for fewer than two classes)."""
+    return auc_frame(predictions.sparkSession, exact_auc(predictions, label, score))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonedemand.operators import demand, trips
 from zonedemand.plans.tables import load
+from zonedemand.sources.tables import read_table
 
 
 def gold_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +72,8 @@ def citywide_high_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_trip_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate fare and distance quantiles per zone."""
     return demand.approx_trip_quantiles(load(spark, tables_dir, "trips"))
+
+
+def gold_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Gold features of trips delivered as headered CSV, read with inferred types."""
+    return demand.gold_features(read_table(spark, csv_path, "csv"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonedemand.operators import demand, messages
+from zonedemand.plans import jobs
 from zonedemand.plans.tables import load
+from zonedemand.sources.tables import write_overwrite
 
 
 def decode_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,3 +34,15 @@ def message_gold_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_n_events(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """The first n trips in file order, numbered from 1 as event ids."""
     return messages.first_n_in_file_order(load(spark, tables_dir, "trips"), n)
+
+
+def publish_trip_events(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
+    """Keyed JSON events for the trips, one per row, numbered 1..n (Monday = 1 on the wire)."""
+    return jobs.publish_events(load(spark, tables_dir, "trips"), limit)
+
+
+def message_gold_job(spark: SparkSession, messages_path: str, output_path: str) -> DataFrame:
+    """Replace a gold table of message cells built from stored topic records; return it."""
+    decoded = messages.decode_trip_messages(spark.read.parquet(messages_path))
+    write_overwrite(demand.gold_from_cell_rows(decoded), output_path)
+    return spark.read.parquet(output_path)

@@ -7,9 +7,8 @@ given, the same choice the scoring service makes at start-up.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zonedemand.operators import demand, evaluation, scoring
+from zonedemand.operators import scoring
 from zonedemand.plans.tables import load
 
 
@@ -69,50 +68,3 @@ def request_outcome_summary(spark: SparkSession, tables_dir: str, model_id: int
     """Requests, rejections and HIGH answers per zone asked about."""
     model = resolve_model(spark, tables_dir, model_id)
     return scoring.request_outcome_summary(load(spark, tables_dir, "demand_requests"), model)
-
-
-def stored_model_predictions(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
-    """Current training cells scored by a stored model: label, probability, prediction.
-
-    Re-evaluates an exported model against the labels today's trips give; a model that
-    cannot score yields no rows.
-    """
-    model = resolve_model(spark, tables_dir, model_id)
-    cells = demand.training_table(load(spark, tables_dir, "trips"))
-    scored = scoring.score_cells(cells, model)
-    return scored.select(
-        "PULocationID", "hour", "day_of_week", "month", "label",
-        F.col("probability_high").alias("probability"),
-        F.when(F.col("demand") == "HIGH", F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
-    )
-
-
-def _metric(spark: SparkSession, tables_dir: str, name: str, model_id: int | None) -> DataFrame:
-    preds = stored_model_predictions(spark, tables_dir, model_id)
-    return evaluation.classification_metrics(preds).select(name)
-
-
-def metric_accuracy(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
-    """Accuracy of a stored model on the current cells."""
-    return _metric(spark, tables_dir, "accuracy", model_id)
-
-
-def metric_precision(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
-    """Class-weighted precision of a stored model on the current cells."""
-    return _metric(spark, tables_dir, "weightedPrecision", model_id)
-
-
-def metric_recall(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
-    """Class-weighted recall of a stored model on the current cells."""
-    return _metric(spark, tables_dir, "weightedRecall", model_id)
-
-
-def metric_f1(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
-    """Class-weighted F1 of a stored model on the current cells."""
-    return _metric(spark, tables_dir, "f1", model_id)
-
-
-def metric_auc(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
-    """Exact ROC AUC of a stored model on the current cells."""
-    preds = stored_model_predictions(spark, tables_dir, model_id)
-    return evaluation.auc_frame(spark, evaluation.exact_auc(preds))
