@@ -77,3 +77,97 @@ def approx_trip_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Gold features of trips delivered as headered CSV, read with inferred types."""
     return demand.gold_features(read_table(spark, csv_path, "csv"))
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the demand analyses.
+# Means are exact: measures are summed as 6-decimal fixed point and the mean is
+# rounded half away from zero with integer arithmetic.
+
+_VALID_CELL_ROWS_SQL = """
+v AS (
+    SELECT CAST(PULocationID AS INTEGER) AS PULocationID,
+           CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour,
+           CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS day_of_week,
+           CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
+           CASE WHEN isfinite(trip_distance) THEN CAST(trip_distance AS DECIMAL(22, 6)) END AS d,
+           CASE WHEN isfinite(fare_amount) THEN CAST(fare_amount AS DECIMAL(22, 6)) END AS f
+    FROM trips
+    WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL
+),
+c AS (
+    SELECT PULocationID, hour, day_of_week, month,
+           CAST(CASE WHEN day_of_week IN (1, 7) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+           CAST(count(*) AS BIGINT) AS ride_count,
+           CAST(sum(d) * 1000000 AS HUGEINT) AS sd, count(d) AS nd,
+           CAST(sum(f) * 1000000 AS HUGEINT) AS sf, count(f) AS nf
+    FROM v GROUP BY ALL
+),
+m AS (
+    SELECT PULocationID, hour, day_of_week, month, is_weekend, ride_count,
+           CASE WHEN nd > 0 THEN CAST(sign(sd) * ((2 * abs(sd) + 1000 * nd) // (2000 * nd)) AS DOUBLE) / 1000.0
+           END AS avg_trip_distance,
+           CASE WHEN nf > 0 THEN CAST(sign(sf) * ((2 * abs(sf) + 1000 * nf) // (2000 * nf)) AS DOUBLE) / 1000.0
+           END AS avg_fare_amount
+    FROM c
+),
+g AS (
+    SELECT *, avg(ride_count) OVER (PARTITION BY PULocationID) AS location_threshold FROM m
+),
+gold AS (
+    SELECT PULocationID, hour, day_of_week, month, is_weekend, ride_count, avg_trip_distance, avg_fare_amount,
+           location_threshold,
+           CASE WHEN ride_count > location_threshold THEN 'HIGH' ELSE 'LOW' END AS demand_label,
+           CASE WHEN ride_count > location_threshold THEN 1.0 ELSE 0.0 END::DOUBLE AS label
+    FROM g
+)
+"""
+
+GOLD_FEATURES_SQL = "WITH" + _VALID_CELL_ROWS_SQL + "SELECT * FROM gold"
+
+DEMAND_CELLS_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """
+SELECT PULocationID, hour, day_of_week, month, is_weekend, ride_count, avg_trip_distance, avg_fare_amount FROM m"""
+
+DEMAND_COUNTS_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """
+SELECT PULocationID, hour, day_of_week, month, is_weekend, ride_count FROM m"""
+
+TRAINING_TABLE_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """
+SELECT PULocationID, hour, day_of_week, month, is_weekend, ride_count, location_threshold, label FROM gold"""
+
+ZONE_THRESHOLDS_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """
+SELECT PULocationID, CAST(count(*) AS BIGINT) AS cells, avg(ride_count) AS location_threshold
+FROM m GROUP BY PULocationID"""
+
+LABEL_DISTRIBUTION_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """
+SELECT label, CAST(count(*) AS BIGINT) AS cells FROM gold GROUP BY label"""
+
+PREVIEW_FEATURES_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """
+SELECT * FROM gold ORDER BY PULocationID, hour, day_of_week, month LIMIT 10"""
+
+ZONE_DEMAND_SUMMARY_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """
+SELECT PULocationID, CAST(sum(ride_count) AS BIGINT) AS valid_trips, CAST(count(*) AS BIGINT) AS cells,
+       CAST(count(*) FILTER (WHERE demand_label = 'HIGH') AS BIGINT) AS high_cells,
+       max(location_threshold) AS location_threshold, max(ride_count) AS max_ride_count
+FROM gold GROUP BY PULocationID"""
+
+CITYWIDE_HIGH_SHARE_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """
+SELECT hour, day_of_week, CAST(count(*) AS BIGINT) AS cells,
+       CAST(count(*) FILTER (WHERE demand_label = 'HIGH') AS BIGINT) AS high_cells,
+       count(*) FILTER (WHERE demand_label = 'HIGH') / count(*) AS high_share
+FROM gold GROUP BY hour, day_of_week"""
+
+STAGE_ROW_COUNTS_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """
+SELECT 'input' AS stage, CAST(count(*) AS BIGINT) AS rows FROM trips
+UNION ALL SELECT 'valid', CAST(count(*) AS BIGINT) FROM v
+UNION ALL SELECT 'gold', CAST(count(*) AS BIGINT) FROM gold
+UNION ALL SELECT 'training', CAST(count(*) AS BIGINT) FROM gold
+UNION ALL SELECT 'high', CAST(count(*) AS BIGINT) FROM gold WHERE demand_label = 'HIGH'"""
+
+FILTER_VALID_TRIPS_SQL = """
+SELECT * FROM trips WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL"""
+
+TRIP_QUALITY_REPORT_SQL = """
+SELECT reason, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT CASE WHEN tpep_pickup_datetime IS NULL THEN 'no_pickup'
+                WHEN PULocationID IS NULL THEN 'no_zone' ELSE 'valid' END AS reason
+    FROM trips)
+GROUP BY reason"""

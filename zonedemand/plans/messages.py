@@ -46,3 +46,10 @@ def message_gold_job(spark: SparkSession, messages_path: str, output_path: str)
     decoded = messages.decode_trip_messages(spark.read.parquet(messages_path))
     write_overwrite(demand.gold_from_cell_rows(decoded), output_path)
     return spark.read.parquet(output_path)
+
+
+# Reference SQL (DuckDB): contents repeated on the trip topic.
+REPEATED_MESSAGES_SQL = """
+SELECT decode(key) AS zone_key, CAST(count(*) AS BIGINT) AS copies, min(published_at) AS first_published,
+       max(published_at) AS last_published, sha256(value) AS value_sha256
+FROM trip_messages GROUP BY key, value HAVING count(*) >= 2"""
