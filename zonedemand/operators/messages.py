@@ -63,7 +63,10 @@ def parse_events(messages: DataFrame, iso_weekdays: bool = True, keep: tuple[str
     """
     text = _text(F.col("value"))
     ev = F.from_json(text, EVENT_SCHEMA)
-    is_object = F.json_object_keys(text).isNotNull()
+    # Bare NaN / Infinity numbers are read as null by from_json; blank them out for the
+    # strict object test, which would otherwise reject the whole record.
+    strict = F.regexp_replace(text, r"([:\[,]\s{0,16})-?(NaN|Infinity)(\s{0,16}[,}\]])", "$1null$3")
+    is_object = F.json_object_keys(strict).isNotNull()
     ts = pickup_timestamp(ev["tpep_pickup_datetime"], StringType())
     derived = calendar_columns(ts)
     sent_dow = ev["day_of_week"]
