@@ -10,9 +10,9 @@ from zonedemand.functions.calendar import (
     weekend_flag,
 )
 from zonedemand.functions.numeric import (
-    decimal_count,
-    decimal_sum,
-    exact_decimal,
+    micro_count,
+    micro_sum,
+    micro_units,
     mean_from_parts,
     nan_to_null,
     round_half_up,
@@ -22,12 +22,12 @@ from zonedemand.functions.numeric import (
 
 __all__ = [
     "calendar_columns",
-    "decimal_count",
-    "decimal_sum",
     "epoch_micros",
-    "exact_decimal",
     "iso_to_sunday_first",
     "mean_from_parts",
+    "micro_count",
+    "micro_sum",
+    "micro_units",
     "nan_to_null",
     "pickup_timestamp",
     "round_half_up",

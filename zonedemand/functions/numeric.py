@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Measures are summed as decimals so that means are exact and round half up the same
-# way in every engine and for any batching: 22 digits with 6 after the point hold any
-# plausible fare or distance exactly; sums widen to decimal(32,6).
-MEAN_DECIMAL = "decimal(22,6)"
+# Measures are summed exactly as whole micro-units (millionths) in 64-bit integers:
+# long sums stay on Spark's fast aggregation path (wide decimals would box every row
+# into a BigDecimal), are exact for any split into tasks, files or micro-batches, and
+# hold more than 9 x 10^12 units of a measure per cell.
+MICRO_UNITS = 1_000_000
 
 
 def nan_to_null(c: Column) -> Column:
@@ -16,37 +17,42 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
 
 
-def exact_decimal(c: Column) -> Column:
-    """A measure as an exact decimal; NaN, infinities and nulls become null."""
-    return nan_to_null(c).try_cast(MEAN_DECIMAL)
+def micro_units(c: Column) -> Column:
+    """A measure as whole millionths, rounded half away from zero.
+
+    NaN, infinities, nulls and values beyond the 64-bit range become null.
+    """
+    v = nan_to_null(c) * F.lit(float(MICRO_UNITS))
+    rounded = F.signum(v) * F.floor(F.abs(v) + F.lit(0.5))
+    return F.when(F.abs(v) < F.lit(9.0e18), rounded).cast("long")
 
 
-def decimal_sum(c: Column) -> Column:
-    """Aggregate: exact decimal sum of the non-null, non-NaN values."""
-    return F.sum(exact_decimal(c))
+def micro_sum(c: Column) -> Column:
+    """Aggregate: exact sum of the non-null, non-NaN values, in micro-units."""
+    return F.sum(micro_units(c))
 
 
-def decimal_count(c: Column) -> Column:
+def micro_count(c: Column) -> Column:
     """Aggregate: number of non-null, non-NaN values."""
-    return F.count(exact_decimal(c))
+    return F.count(micro_units(c))
 
 
-def mean_from_parts(total: Column, count: Column, digits: int = 3) -> Column:
-    """Exact mean from a decimal sum and a count, rounded half away from zero.
+def mean_from_parts(total_micros: Column, count: Column, digits: int = 3) -> Column:
+    """Exact mean from a micro-unit sum and a count, rounded half away from zero.
 
-    Integer arithmetic (``div``) avoids any intermediate rounding, so the result is
-    the same however the sum was split across tasks or micro-batches, even for cells
-    with billions of rows. A zero count gives null.
+    Only this per-group step uses decimal integer arithmetic (``div``), so there is no
+    intermediate rounding however the sum was split. A zero count gives null.
     """
-    scale = 10 ** digits
+    step = 10 ** (6 - digits)
     n = F.when(count > 0, count).cast("decimal(20,0)")
-    k = F.call_function("div", F.lit(2 * scale) * F.abs(total) + n, F.lit(2) * n)
-    return F.when(total < 0, -k).otherwise(k).cast("double") / F.lit(float(scale))
+    t = total_micros.cast("decimal(38,0)")
+    k = F.call_function("div", F.lit(2) * F.abs(t) + F.lit(step) * n, F.lit(2 * step) * n)
+    return F.when(t < 0, -k).otherwise(k).cast("double") / F.lit(float(10 ** digits))
 
 
 def rounded_mean(c: Column, digits: int = 3) -> Column:
     """Aggregate: exact mean of the non-null, non-NaN values, rounded half up."""
-    return mean_from_parts(decimal_sum(c), decimal_count(c), digits)
+    return mean_from_parts(micro_sum(c), micro_count(c), digits)
 
 
 def round_half_up(c: Column, digits: int) -> Column:

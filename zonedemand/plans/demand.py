@@ -80,8 +80,8 @@ def gold_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over views named after the tables) for the demand analyses.
-# Means are exact: measures are summed as 6-decimal fixed point and the mean is
-# rounded half away from zero with integer arithmetic.
+# Means are exact: measures are summed as whole micro-units and the mean is rounded
+# half away from zero with integer arithmetic. NaN and infinities are left out.
 
 _VALID_CELL_ROWS_SQL = """
 v AS (
@@ -89,8 +89,8 @@ v AS (
            CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour,
            CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS day_of_week,
            CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
-           CASE WHEN isfinite(trip_distance) THEN CAST(trip_distance AS DECIMAL(22, 6)) END AS d,
-           CASE WHEN isfinite(fare_amount) THEN CAST(fare_amount AS DECIMAL(22, 6)) END AS f
+           trip_distance * 1000000.0 AS d,
+           fare_amount * 1000000.0 AS f
     FROM trips
     WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL
 ),
@@ -98,8 +98,10 @@ c AS (
     SELECT PULocationID, hour, day_of_week, month,
            CAST(CASE WHEN day_of_week IN (1, 7) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
            CAST(count(*) AS BIGINT) AS ride_count,
-           CAST(sum(d) * 1000000 AS HUGEINT) AS sd, count(d) AS nd,
-           CAST(sum(f) * 1000000 AS HUGEINT) AS sf, count(f) AS nf
+           sum(CASE WHEN isfinite(d) AND abs(d) < 9.0e18 THEN TRY_CAST(sign(d) * floor(abs(d) + 0.5) AS HUGEINT) END) AS sd,
+           count(CASE WHEN isfinite(d) AND abs(d) < 9.0e18 THEN 1 END) AS nd,
+           sum(CASE WHEN isfinite(f) AND abs(f) < 9.0e18 THEN TRY_CAST(sign(f) * floor(abs(f) + 0.5) AS HUGEINT) END) AS sf,
+           count(CASE WHEN isfinite(f) AND abs(f) < 9.0e18 THEN 1 END) AS nf
     FROM v GROUP BY ALL
 ),
 m AS (
