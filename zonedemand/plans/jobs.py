@@ -135,8 +135,8 @@ def split_requests_job(spark: SparkSession, requests: DataFrame, accepted_output
                        rejected_output: str) -> tuple[int, int]:
     """Write accepted and rejected demand questions to separate tables.
 
-    Validation runs once: the validated rows are written partitioned by ``accepted``
-    to a staging-free pair of outputs by filtering the same cached projection.
+    The rules are evaluated once into a cached projection that both writes filter;
+    rejected rows keep the list of broken rules.
     """
     checked = scoring.validate_requests(requests).persist(StorageLevel.MEMORY_AND_DISK)
     try:

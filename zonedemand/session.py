@@ -23,13 +23,15 @@ def build_session(app_name: str = "zonedemand", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Outputs and lineage cuts go below it. Only when no folder is configured (a local
-    run or a test) is a fresh local one created and set as the checkpoint folder.
+    Outputs and lineage cuts go below it. Only a local-mode session without one (a
+    test or a laptop run) gets a fresh local folder; on a cluster it must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="zonedemand-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
