@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from zonedemand.plans import demand, messages, monitoring, scoring, sinks
+from zonedemand.plans import demand, messages, monitoring, scoring, sinks, trend
 
 CASES = {
     "gold_features": (demand.gold_features, demand.GOLD_FEATURES_SQL),
@@ -20,6 +20,8 @@ CASES = {
     "zone_demand_summary": (demand.zone_demand_summary, demand.ZONE_DEMAND_SUMMARY_SQL),
     "training_table": (demand.training_table, demand.TRAINING_TABLE_SQL),
     "citywide_high_share": (demand.citywide_high_share, demand.CITYWIDE_HIGH_SHARE_SQL),
+    "zone_trend": (trend.zone_trend, trend.ZONE_TREND_SQL),
+    "shifting_zones": (trend.shifting_zones, trend.SHIFTING_ZONES_SQL),
     "service_health": (monitoring.service_health, monitoring.SERVICE_HEALTH_SQL),
     "counter_rate": (monitoring.counter_rate, monitoring.COUNTER_RATE_SQL),
     "gauge_series": (monitoring.gauge_series, monitoring.GAUGE_SERIES_SQL),
