@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from zonedemand.plans import demand, messages, monitoring, scoring, sinks, trend
+from zonedemand.plans import demand, drift, messages, monitoring, scoring, sinks, trend
 
 CASES = {
     "gold_features": (demand.gold_features, demand.GOLD_FEATURES_SQL),
@@ -36,6 +36,7 @@ CASES = {
     "score_with_latest_model": (scoring.score_with_latest_model, scoring.SCORE_WITH_LATEST_MODEL_SQL),
     "request_outcome_summary": (scoring.request_outcome_summary, scoring.REQUEST_OUTCOME_SUMMARY_SQL),
     "model_summary": (scoring.model_summary, scoring.MODEL_SUMMARY_SQL),
+    "model_drift": (drift.model_drift, drift.MODEL_DRIFT_SQL),
     "land_bronze": (sinks.land_bronze, sinks.LAND_BRONZE_SQL),
 }
 
