@@ -62,7 +62,9 @@ def parse_events(messages: DataFrame, iso_weekdays: bool = True, keep: tuple[str
     ISO numbering is converted to Sunday = 1, else derived. NaN numbers read as null.
     """
     text = _text(F.col("value"))
-    ev = F.from_json(text, EVENT_SCHEMA)
+    # Naming the (default) parse mode keeps one whole-record parse: without options the
+    # optimizer splits from_json into a separate parse per extracted field.
+    ev = F.from_json(text, EVENT_SCHEMA, {"mode": "PERMISSIVE"})
     # Bare NaN / Infinity numbers are read as null by from_json; blank them out for the
     # strict object test, which would otherwise reject the whole record.
     strict = F.regexp_replace(text, r"([:\[,]\s{0,16})-?(NaN|Infinity)(\s{0,16}[,}\]])", "$1null$3")
