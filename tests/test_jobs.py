@@ -200,3 +200,34 @@ def test_logistic_learns_a_planted_signal_and_exports_exactly(spark):
     assert diff < 1e-9
     forest = training.train_and_evaluate(cells, "random_forest")
     assert forest.metrics["accuracy"] > 0.95
+
+
+def test_stream_batch_without_kept_records_writes_nothing(spark, scratch):
+    import os
+
+    from zonedemand.streaming import jobs as stream_jobs
+    from zonedemand.streaming.topic import RECORD_SCHEMA
+
+    # made-up topic records: the first fetch holds only records decoding rejects
+    good = {"event_id": 1, "tpep_pickup_datetime": "2025-03-02T07:15:00", "PULocationID": 7,
+            "trip_distance": 1.5, "fare_amount": 8.0}
+    fetches = [[(0, 0, None), (1, 0, "not json")], [(2, 0, json.dumps(good))]]
+    topic, seen = f"{scratch}/topic", set()
+    for i, rows in enumerate(fetches):
+        df = spark.createDataFrame(rows, "msg_offset long, msg_partition int, v string").select(
+            "msg_offset", "msg_partition", F.lit(b"7").alias("key"), F.encode("v", "UTF-8").alias("value"),
+            F.lit(dt.datetime(2025, 7, 1)).cast("timestamp_ntz").alias("published_at"))
+        df.coalesce(1).write.mode("append").parquet(topic)
+        # one file per fetch, consumed in modification-time order
+        for name in {n for n in os.listdir(topic) if n.endswith(".parquet")} - seen:
+            os.utime(os.path.join(topic, name), (1_000_000_000 + i * 10, 1_000_000_000 + i * 10))
+            seen.add(name)
+    assert spark.read.schema(RECORD_SCHEMA).parquet(topic).count() == 3
+    out, ckpt = f"{scratch}/cells", f"{scratch}/ckpt"
+    query = stream_jobs.start_cell_counts(spark, topic, out, ckpt, max_records_per_trigger=None,
+                                          max_files_per_trigger=1, available_now=True)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert sorted(n for n in os.listdir(out) if n.startswith("batch_id=")) == ["batch_id=1"]
+    totals = stream_jobs.rollup_cells(spark, out).collect()
+    assert [(r["PULocationID"], r["ride_count"]) for r in totals] == [(7, 1)]
