@@ -40,6 +40,11 @@ def test_gold_plan_reads_once_and_prunes(spark, sf001):
     assert sorted(schema.split(",")) == ["PULocationID:int", "tpep_pickup_datetime:timestamp_ntz"]
 
 
+def test_stage_counts_read_the_trips_once(spark, sf001):
+    plan = demand_plans.stage_row_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_scoring_plan_has_no_shuffle(spark, sf001):
     from zonedemand.plans import scoring as scoring_plans
 

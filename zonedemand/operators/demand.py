@@ -176,30 +176,31 @@ def label_distribution(training: DataFrame) -> DataFrame:
 def stage_row_counts(trips: DataFrame, cols: TripColumns = TAXI) -> DataFrame:
     """Rows at each stage of the gold job: input, valid, gold, training and high.
 
-    One scan: every input row is grouped by its (possibly null) cell key, so invalid
-    rows land in null-keyed groups. Input and valid counts come from the group counts,
-    the rest from the labelled valid cells; both branches reuse one aggregate exchange.
+    One scan and one chain of exchanges: every input row is grouped by its (possibly
+    null) cell key, so invalid rows land in null-keyed groups. The zone threshold
+    window and the final counts take only the valid groups through conditional
+    expressions rather than a filter, which the optimizer would push into a second,
+    differently filtered scan.
     """
     projected = with_calendar(project_trips(trips, cols, measures=False), cols)
     if cols.zone != "PULocationID":
         projected = projected.withColumnRenamed(cols.zone, "PULocationID")
     groups = projected.groupBy(*CELL).agg(F.count(F.lit(1)).alias("ride_count"))
-    valid_key = F.col("PULocationID").isNotNull() & F.col("hour").isNotNull()
-    inputs = groups.agg(
+    valid = F.col("PULocationID").isNotNull() & F.col("hour").isNotNull()
+    rides = F.col("ride_count")
+    threshold = F.avg(F.when(valid, rides)).over(Window.partitionBy("PULocationID"))
+    flagged = groups.select(rides, valid.alias("_valid"),
+                            (valid & (demand_label(rides, threshold) == "HIGH")).alias("_high"))
+    totals = flagged.agg(
         F.sum("ride_count").alias("input"),
-        F.sum(F.when(valid_key, F.col("ride_count")).otherwise(F.lit(0))).alias("valid"),
-    )
-    labelled = label_cells(groups.where(valid_key))
-    outputs = labelled.agg(
-        F.count(F.lit(1)).alias("gold"),
-        F.count(F.lit(1)).alias("training"),
-        F.count_if(F.col("demand_label") == "HIGH").alias("high"),
-    )
-    stages = F.expr("stack(2, 'input', input, 'valid', valid) as (stage, rows)")
-    stages_out = F.expr("stack(3, 'gold', gold, 'training', training, 'high', high) as (stage, rows)")
-    return inputs.select(stages).unionByName(outputs.select(stages_out)).select(
-        "stage", F.coalesce(F.col("rows").cast("long"), F.lit(0).cast("long")).alias("rows")
+        F.sum(F.when(F.col("_valid"), rides).otherwise(F.lit(0))).alias("valid"),
+        F.count_if(F.col("_valid")).alias("gold"),
+        F.count_if(F.col("_high")).alias("high"),
     )
+    stages = F.expr("stack(5, 'input', input, 'valid', valid, 'gold', gold, 'training', gold, 'high', high)"
+                    " as (stage, rows)")
+    return totals.select(stages).select(
+        "stage", F.coalesce(F.col("rows").cast("long"), F.lit(0).cast("long")).alias("rows"))
 
 
 def preview(gold: DataFrame, n: int = 10) -> DataFrame:
