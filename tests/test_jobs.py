@@ -236,3 +236,20 @@ def test_stream_batch_without_kept_records_writes_nothing(spark, scratch):
     assert sorted(n for n in os.listdir(out) if n.startswith("batch_id=")) == ["batch_id=1"]
     totals = stream_jobs.rollup_cells(spark, out).collect()
     assert [(r["PULocationID"], r["ride_count"]) for r in totals] == [(7, 1)]
+
+
+def test_series_deltas_carry_across_empty_buckets(spark):
+    t0 = dt.datetime(2025, 1, 1, 0, 0, 0)
+    # made-up counter samples: 60 s buckets, with empty buckets between samples and a null job
+    offsets = [0, 10, 130, 135, 400, 401, 1000]
+    rows = [(job, "h:1", "process_cpu_seconds_total", t0 + dt.timedelta(seconds=s), float(i))
+            for job in ("api", None) for i, s in enumerate(offsets)]
+    df = spark.createDataFrame(rows, "job string, instance string, metric string, sample_ts timestamp_ntz, value double")
+    got = monitoring.series_deltas(monitoring.clean_samples(df, "process_cpu_seconds_total"), bucket_seconds=60)
+    got = {(r["job"], r["sample_ts"]): (r["prev_value"], r["elapsed_s"]) for r in got.collect()}
+    want = {}
+    for job in ("api", None):
+        for i, s in enumerate(offsets):
+            prev = (float(i - 1), float(s - offsets[i - 1])) if i else (None, None)
+            want[(job, t0 + dt.timedelta(seconds=s))] = prev
+    assert got == want

@@ -75,28 +75,41 @@ def service_availability(samples: DataFrame) -> DataFrame:
 def series_deltas(samples: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Each sample with its predecessor in the series: ``prev_value`` and elapsed seconds.
 
-    Rows are partitioned by (series, time bucket). The predecessor of a bucket's first
-    sample is the latest sample of the series' most recent earlier non-empty bucket,
-    found on the small per-bucket summary and carried into the bucket, so the lag
-    needs only one bucket's rows at a time.
+    Rows are partitioned by (series, time bucket) and lagged within the bucket. The
+    predecessor of a bucket's first sample is the latest sample of the series' most
+    recent earlier non-empty bucket: a per-bucket summary (one row per bucket) is
+    shifted one bucket along the series and joined back on (series, bucket), which the
+    lagged rows are already partitioned by. One scan, and no task holds more than one
+    bucket of a series.
     """
     b = bucket_seconds * MICROS
-    rows = samples.withColumn("t", epoch_micros(F.col("sample_ts"))).withColumn(
-        "bucket", F.floor(F.col("t") / F.lit(b)).cast("long"))
-    last = rows.groupBy(*SERIES, "bucket").agg(F.max(F.struct("t", "sample_ts", "value")).alias("last"))
-    carry = last.withColumn(
-        "prev", F.lag("last").over(Window.partitionBy(*SERIES).orderBy("bucket"))
-    ).where(F.col("prev").isNotNull()).select(
-        *SERIES, "bucket", F.col("prev.t").alias("t"), F.col("prev.sample_ts").alias("sample_ts"),
-        F.col("prev.value").alias("value"), F.lit(True).alias("carried"))
-    both = rows.select(*SERIES, "bucket", "t", "sample_ts", "value", F.lit(False).alias("carried")).unionByName(carry)
-    w = Window.partitionBy(*SERIES, "bucket").orderBy("t")
-    return both.select(
-        "*",
-        F.lag("value").over(w).alias("prev_value"),
-        F.lag("t").over(w).alias("prev_t"),
-    ).where(~F.col("carried")).drop("carried").withColumn(
-        "elapsed_s", (F.col("t") - F.col("prev_t")) / F.lit(float(MICROS)))
+    t = epoch_micros(F.col("sample_ts"))
+    rows = samples.select(
+        "*", t.alias("t"), F.floor(t / F.lit(b)).cast("long").alias("bucket"),
+        # Never-null keys: a null job or instance is a series of its own, a sample
+        # without a time sorts before every bucket, and the join below infers no
+        # not-null filter that would give its summary branch a scan of its own.
+        F.struct(*SERIES).alias("_series"),
+        F.coalesce(F.floor(t / F.lit(b)).cast("long"), F.lit(-(2 ** 63))).alias("_bucket"),
+    )
+    w = Window.partitionBy("_series", "_bucket").orderBy("t")
+    lagged = rows.select(
+        *SERIES, "_series", "_bucket", "bucket", "t", "sample_ts", "value",
+        F.lag("value").over(w).alias("_lag_value"), F.lag("t").over(w).alias("_lag_t"),
+        (F.row_number().over(w) == 1).alias("_first"),
+    )
+    last = rows.groupBy("_series", "_bucket").agg(F.max(F.struct("t", "value")).alias("_last"))
+    carry = last.select(
+        "_series", F.lead("_bucket").over(Window.partitionBy("_series").orderBy("_bucket")).alias("_bucket"),
+        F.col("_last.t").alias("_carry_t"), F.col("_last.value").alias("_carry_value"),
+    ).where(F.col("_bucket").isNotNull())
+    joined = lagged.join(carry, ["_series", "_bucket"], "left")
+    first = F.col("_first")
+    return joined.select(
+        *SERIES, "bucket", "t", "sample_ts", "value",
+        F.when(first, F.col("_carry_value")).otherwise(F.col("_lag_value")).alias("prev_value"),
+        F.when(first, F.col("_carry_t")).otherwise(F.col("_lag_t")).alias("prev_t"),
+    ).withColumn("elapsed_s", (F.col("t") - F.col("prev_t")) / F.lit(float(MICROS)))
 
 
 def counter_rate(samples: DataFrame, metric: str = "process_cpu_seconds_total", range_seconds: int = 60,
@@ -106,28 +119,27 @@ def counter_rate(samples: DataFrame, metric: str = "process_cpu_seconds_total",
     delta = value - previous value, or the value itself after a drop (a restart);
     rate = sum of deltas / sum of elapsed seconds over samples with a predecessor whose
     time lies in ``(t - range, t]``; null when there are none. No extrapolation.
-    Deltas from the last ``range`` of the previous bucket are carried in, so the
-    trailing sum runs per (series, bucket).
+    Deltas from the last ``range`` of each bucket are also sent, by one explode, to the
+    next bucket, so the trailing sum runs per (series, bucket) over one pass.
     """
     if range_seconds > bucket_seconds:
         raise ValueError("range_seconds must not exceed bucket_seconds")
     d = series_deltas(clean_samples(samples, metric), bucket_seconds)
-    d = d.withColumn(
-        "delta",
+    delta = (
         F.when(F.col("prev_value").isNull(), F.lit(None).cast("double"))
         .when(F.col("value") < F.col("prev_value"), F.col("value"))
-        .otherwise(F.col("value") - F.col("prev_value")),
+        .otherwise(F.col("value") - F.col("prev_value"))
     )
     r = range_seconds * MICROS
     b = bucket_seconds * MICROS
-    own = d.select(*SERIES, "bucket", "t", "sample_ts", "delta", "elapsed_s", F.lit(False).alias("carried"))
-    tail = d.where(F.col("t") >= (F.col("bucket") + 1) * F.lit(b) - F.lit(r)).select(
-        *SERIES, (F.col("bucket") + 1).alias("bucket"), "t", "sample_ts", "delta", "elapsed_s",
-        F.lit(True).alias("carried"))
-    w = Window.partitionBy(*SERIES, "bucket").orderBy("t").rangeBetween(-(r - 1), 0)
-    summed = own.unionByName(tail).select(
+    in_tail = F.col("t") >= (F.col("bucket") + 1) * F.lit(b) - F.lit(r)
+    targets = F.when(in_tail, F.array(F.col("bucket"), F.col("bucket") + 1)).otherwise(F.array(F.col("bucket")))
+    sent = d.select(*SERIES, "bucket", "t", "sample_ts", delta.alias("delta"), "elapsed_s",
+                    F.explode(targets).alias("to_bucket"))
+    w = Window.partitionBy(*SERIES, "to_bucket").orderBy("t").rangeBetween(-(r - 1), 0)
+    summed = sent.select(
         "*", F.sum("delta").over(w).alias("sum_delta"), F.sum("elapsed_s").over(w).alias("sum_elapsed"))
-    return summed.where(~F.col("carried")).select(
+    return summed.where(F.col("to_bucket").eqNullSafe(F.col("bucket"))).select(
         *SERIES, "sample_ts",
         F.when(F.col("sum_elapsed") > 0, F.col("sum_delta") / F.col("sum_elapsed")).alias("rate"),
     )
