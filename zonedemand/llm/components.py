@@ -45,3 +45,12 @@ def _state(edges: DataFrame) -> tuple:
     """Row count and an order-free digest of the links."""
     digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
     return tuple(edges.agg(F.count("*"), digest).first())
+
+
+def checked(table: DataFrame, most: int = 100_000) -> DataFrame:
+    """The table, marked for broadcasting if it has at most ``most`` (short) rows.
+
+    A larger one is joined as Spark sees fit. Pass a table whose lineage is cut, as it is
+    counted first.
+    """
+    return F.broadcast(table) if table.limit(most + 1).count() <= most else table

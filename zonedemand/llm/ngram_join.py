@@ -48,7 +48,9 @@ def _plan(sizes: np.ndarray, guest: bool, percent: int):
 def _segments(hashes: np.ndarray, offsets: np.ndarray, guest: bool, percent: int):
     """Rows (set, part, signature) of one chunk, with the units each set has and needs.
 
-    part is four times the segment, plus 2 for a content less one shingle, plus 1 for a guest.
+    part tells which of a set's units a signature belongs to. In a small set it is four
+    times the segment, plus 2 for a content less one shingle, plus 1 for a guest; in
+    others it is -1, or -2 for a guest, as each signature is a segment of its own.
     """
     sizes = np.diff(offsets)
     joins, band, segments, need = _plan(sizes, guest, percent)
@@ -67,10 +69,15 @@ def _segments(hashes: np.ndarray, offsets: np.ndarray, guest: bool, percent: int
     content = np.add.reduceat(spread, starts)
     sets, place = owner[starts], segment[starts]
     salt = mix((band[sets] << 40 | place).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-    rows = [(sets, place * 4 + guest, mix(content + salt))]
-    units += np.bincount(sets, minlength=len(sizes))
-    small = (np.int64(1) << band) < SMALL
-    many = (np.diff(np.append(starts, len(hashes))) > 1) & small[sets]
+    small = ((np.int64(1) << band) < SMALL)[sets]
+    use = np.ones(len(sets), dtype=bool)
+    if guest:
+        # Only a guest looks up here, so of many segments it needs no more than a few to choose from.
+        rank = np.arange(len(sets)) - np.searchsorted(sets, sets)
+        use = small | (rank < need[sets] * 6 // 5 + 2)
+    rows = [(sets[use], np.where(small, place * 4 + guest, -1 - guest)[use], mix(content + salt)[use])]
+    units += np.bincount(sets[use], minlength=len(sizes))
+    many = (np.diff(np.append(starts, len(hashes))) > 1) & small
     units += np.bincount(sets[many], minlength=len(sizes))
     of = np.cumsum(first) - 1
     less = many[of]
@@ -107,18 +114,68 @@ def _profiles(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     return documents.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{x} long" for x in names[1:]))
 
 
-def _signatures(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """(doc_id, part, signature) of every segment."""
-    def run(batches):
+def _shared_signatures(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(doc_id, part, signature) of the segments whose content occurs in other rows too.
+
+    Signatures travel in arrays, one for each bucket of the hash range and chunk of text.
+    Those that repeat within a chunk are known to be shared: they go to any bucket and
+    leave one unnamed copy in their own, so a very common signature costs its bucket one
+    entry per chunk, however many documents have it.
+    """
+    buckets = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack(batches):
         for ids, hashes, offsets in _text_chunks(batches, shingle):
-            for guest in (False, True):
-                sets, parts, signatures, *_ = _segments(hashes, offsets, guest, percent)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(sets)), pa.array(parts.astype(np.int32)), pa.array(signatures)],
-                    names=["doc_id", "part", "signature"])
+            sets, parts, signatures = (np.concatenate(x) for x in zip(
+                *(_segments(hashes, offsets, guest, percent)[:3] for guest in (False, True))))
+            order = np.argsort(signatures)
+            sets, parts, signatures = sets[order], parts[order], signatures[order]
+            same = np.append(signatures[1:] == signatures[:-1], False)
+            again = np.append(False, same[:-1])
+            head = same & ~again
+            known = same | again
+            bucket = (signatures.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            bucket = np.concatenate([np.where(known, sets % buckets, bucket.astype(np.int64)), bucket[head].astype(np.int64)])
+            state = np.concatenate([known.astype(np.int8), np.full(head.sum(), 2, dtype=np.int8)])
+            sets, parts, signatures = (np.concatenate([x, x[head]]) for x in (sets, parts, signatures))
+            order = np.lexsort((sets, bucket))
+            bucket = bucket[order]
+            starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else order
+            ends = pa.array(np.append(starts, len(bucket)).astype(np.int32))
+            lists = [ids.take(pa.array(sets[order])), pa.array(parts[order].astype(np.int16)), pa.array(signatures[order]), pa.array(state[order])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[starts].astype(np.int32)), *(pa.ListArray.from_arrays(ends, x) for x in lists)],
+                names=["bucket", "doc_id", "part", "signature", "state"])
+
+    def found(rows):
+        ids = pa.concat_arrays([x.column("doc_id").flatten() for x in rows])
+        parts, signatures, state = (np.concatenate([x.column(n).flatten().to_numpy() for x in rows]) for n in ("part", "signature", "state"))
+        asked = np.flatnonzero(state != 1)
+        asked = asked[np.argsort(signatures[asked])]
+        own = signatures[asked]
+        same = np.append(own[1:] == own[:-1], False)
+        keep = np.concatenate([np.flatnonzero(state == 1), asked[(same | np.append(False, same[:-1])) & (state[asked] == 0)]]) if len(own) else np.flatnonzero(state == 1)
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(keep)), pa.array(parts[keep]), pa.array(signatures[keep])],
+                                          names=["doc_id", "part", "signature"])
+
+    def unpack(batches):
+        held, last = [], None
+        for batch in batches:
+            bucket = batch.column("bucket").to_numpy()
+            cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist()
+            for start, stop in zip(cuts, [*cuts[1:], len(bucket)]):
+                if held and bucket[start] != last:
+                    yield found(held)
+                    held = []
+                held.append(batch.slice(start, stop - start))
+                last = bucket[start]
+        if held:
+            yield found(held)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(run, f"doc_id {kind}, part int, signature long")
+    packed = documents.mapInArrow(pack, f"bucket int, doc_id array<{kind}>, part array<smallint>, signature array<long>, state array<tinyint>")
+    return (packed.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(unpack, f"doc_id {kind}, part smallint, signature long"))
 
 
 def _sets(documents: DataFrame, shingle: int) -> DataFrame:
@@ -139,8 +196,11 @@ def _lookups(postings: DataFrame, percent: int) -> DataFrame:
     the units that a set needs are those that the fewest sets share.
     """
     shared = postings.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
+    small = F.col("part") >= 0
     rows = postings.join(shared, "signature").withColumns({
-        "band": F.col("part").bitwiseAND(1), "second": F.col("part").bitwiseAND(2) > 0, "segment": F.shiftright("part", 2)})
+        "band": F.when(small, F.col("part").bitwiseAND(1)).otherwise(-1 - F.col("part")),
+        "second": small & (F.col("part").bitwiseAND(2) > 0),
+        "segment": F.when(small, F.shiftright("part", 2).cast("long")).otherwise(F.col("signature"))})
     costs = rows.groupBy("doc_id", "band", "segment").agg(
         F.sum(F.when(~F.col("second"), F.col("n"))).alias("one"),
         F.when(F.max("second"), F.sum("n")).alias("two"),
@@ -180,10 +240,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     # Equal sets are represented by one document, so copies cost one row each from here on.
     heads = (profiles.join(leaders.select(*prints, F.col("leader").alias("doc_id")), [*prints, "doc_id"])
              .drop("print_a", "print_b").dropDuplicates(["doc_id"]))
-    rows = _signatures(documents, shingle, percent)
-    shared = rows.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
-    postings = cut(rows.join(shared, "signature", "left_semi").distinct().join(heads, "doc_id"))
-
+    postings = cut(_shared_signatures(documents, shingle, percent).join(heads, "doc_id").distinct())
     lookups = cut(_lookups(postings, percent))
     members = postings.select("doc_id", "signature", "n_shingles").join(lookups.select("signature").distinct(), "signature").distinct()
     members = cut(members)

@@ -7,8 +7,9 @@ full result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zonedemand.llm import ngram_join
+from zonedemand.llm import decontamination, mixing, ngram_join, sharding
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,3 +19,19 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles are at least 80% alike."""
     return ngram_join.similar_documents(_read(spark, tables_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, weighted 5, 2, 1 in turn."""
+    rows = mixing.with_copies(_read(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of each document in 16 shards of near equal size."""
+    return sharding.shard_list(_read(spark, tables_dir, "documents"))
+
+
+def contained_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain at least 80% of a benchmark item's five-word shingles."""
+    return decontamination.contained_items(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
