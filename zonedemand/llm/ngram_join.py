@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from zonedemand.llm.components import connected_components, cut
+from zonedemand.llm.recurrence import recurring
 from zonedemand.llm.text import chunks, mix, shingle_sets
 
 #: Bands of sets below this size also index each segment's content less one shingle.
@@ -61,7 +62,7 @@ def _segments(hashes: np.ndarray, offsets: np.ndarray, guest: bool, percent: int
     units = np.zeros(len(sizes), dtype=np.int64)
     if not len(hashes):
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none, units, need
+        return none, none, none.view(np.uint64), units, need
     segment = ((hashes >> np.uint64(32)) * segments[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
     first = np.append(True, (owner[1:] != owner[:-1]) | (segment[1:] != segment[:-1]))
     starts = np.flatnonzero(first)
@@ -84,7 +85,7 @@ def _segments(hashes: np.ndarray, offsets: np.ndarray, guest: bool, percent: int
     of = of[less]
     rows.append((sets[of], place[of] * 4 + 2 + guest, mix(content[of] - spread[less] + salt[of])))
     sets, parts, signatures = (np.concatenate(x) for x in zip(*rows))
-    return sets, parts, signatures.view(np.int64), units, need
+    return sets, parts, signatures, units, need
 
 
 def _text_chunks(batches: Iterator[pa.RecordBatch], shingle: int):
@@ -115,67 +116,13 @@ def _profiles(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
 
 
 def _shared_signatures(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """(doc_id, part, signature) of the segments whose content occurs in other rows too.
-
-    Signatures travel in arrays, one for each bucket of the hash range and chunk of text.
-    Those that repeat within a chunk are known to be shared: they go to any bucket and
-    leave one unnamed copy in their own, so a very common signature costs its bucket one
-    entry per chunk, however many documents have it.
-    """
-    buckets = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def pack(batches):
+    """(doc_id, part, signature) of the segments whose content occurs in other rows too."""
+    def keyed(batches):
         for ids, hashes, offsets in _text_chunks(batches, shingle):
-            sets, parts, signatures = (np.concatenate(x) for x in zip(
-                *(_segments(hashes, offsets, guest, percent)[:3] for guest in (False, True))))
-            order = np.argsort(signatures)
-            sets, parts, signatures = sets[order], parts[order], signatures[order]
-            same = np.append(signatures[1:] == signatures[:-1], False)
-            again = np.append(False, same[:-1])
-            head = same & ~again
-            known = same | again
-            bucket = (signatures.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            bucket = np.concatenate([np.where(known, sets % buckets, bucket.astype(np.int64)), bucket[head].astype(np.int64)])
-            state = np.concatenate([known.astype(np.int8), np.full(head.sum(), 2, dtype=np.int8)])
-            sets, parts, signatures = (np.concatenate([x, x[head]]) for x in (sets, parts, signatures))
-            order = np.lexsort((sets, bucket))
-            bucket = bucket[order]
-            starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else order
-            ends = pa.array(np.append(starts, len(bucket)).astype(np.int32))
-            lists = [ids.take(pa.array(sets[order])), pa.array(parts[order].astype(np.int16)), pa.array(signatures[order]), pa.array(state[order])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[starts].astype(np.int32)), *(pa.ListArray.from_arrays(ends, x) for x in lists)],
-                names=["bucket", "doc_id", "part", "signature", "state"])
-
-    def found(rows):
-        ids = pa.concat_arrays([x.column("doc_id").flatten() for x in rows])
-        parts, signatures, state = (np.concatenate([x.column(n).flatten().to_numpy() for x in rows]) for n in ("part", "signature", "state"))
-        asked = np.flatnonzero(state != 1)
-        asked = asked[np.argsort(signatures[asked])]
-        own = signatures[asked]
-        same = np.append(own[1:] == own[:-1], False)
-        keep = np.concatenate([np.flatnonzero(state == 1), asked[(same | np.append(False, same[:-1])) & (state[asked] == 0)]]) if len(own) else np.flatnonzero(state == 1)
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(keep)), pa.array(parts[keep]), pa.array(signatures[keep])],
-                                          names=["doc_id", "part", "signature"])
-
-    def unpack(batches):
-        held, last = [], None
-        for batch in batches:
-            bucket = batch.column("bucket").to_numpy()
-            cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist()
-            for start, stop in zip(cuts, [*cuts[1:], len(bucket)]):
-                if held and bucket[start] != last:
-                    yield found(held)
-                    held = []
-                held.append(batch.slice(start, stop - start))
-                last = bucket[start]
-        if held:
-            yield found(held)
+            both = (_segments(hashes, offsets, guest, percent)[:3] for guest in (False, True))
+            yield ids, *(np.concatenate(x) for x in zip(*both)), None
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    packed = documents.mapInArrow(pack, f"bucket int, doc_id array<{kind}>, part array<smallint>, signature array<long>, state array<tinyint>")
-    return (packed.repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(unpack, f"doc_id {kind}, part smallint, signature long"))
+    return recurring(documents, keyed).select("doc_id", F.col("place").alias("part"), F.col("key").alias("signature"))
 
 
 def _sets(documents: DataFrame, shingle: int) -> DataFrame:
@@ -200,7 +147,7 @@ def _lookups(postings: DataFrame, percent: int) -> DataFrame:
     rows = postings.join(shared, "signature").withColumns({
         "band": F.when(small, F.col("part").bitwiseAND(1)).otherwise(-1 - F.col("part")),
         "second": small & (F.col("part").bitwiseAND(2) > 0),
-        "segment": F.when(small, F.shiftright("part", 2).cast("long")).otherwise(F.col("signature"))})
+        "segment": F.when(small, F.shiftright("part", 2)).otherwise(F.col("signature"))})
     costs = rows.groupBy("doc_id", "band", "segment").agg(
         F.sum(F.when(~F.col("second"), F.col("n"))).alias("one"),
         F.when(F.max("second"), F.sum("n")).alias("two"),

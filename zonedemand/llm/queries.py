@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonedemand.llm import decontamination, mixing, ngram_join, sharding
+from zonedemand.llm import decontamination, mixing, ngram_join, repeated_bytes, repeated_passages, sharding
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,15 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contained_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain at least 80% of a benchmark item's five-word shingles."""
     return decontamination.contained_items(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def new_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts and a digest of each document without its earlier seen 20-word passages."""
+    rows = repeated_passages.remove_repeated_passages(_read(spark, tables_dir, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte counts and a digest of each document without 200-byte strings that occur elsewhere."""
+    rows = repeated_bytes.remove_repeated_bytes(_read(spark, tables_dir, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,6 +24,9 @@ _CODES[SPACE] = 0
 _FOLDED = _CODES.copy()
 _FOLDED[ord("A"):ord("Z") + 1] = _CODES[ord("a"):ord("z") + 1]
 
+#: Codes that tell all bytes apart, white space too.
+_BYTES = np.random.default_rng(20_023).integers(1, 1 << 63, 256, dtype=np.uint64)
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -115,3 +118,24 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
             parts.append(words[:0])
     lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
     return np.concatenate(parts), np.append(0, np.cumsum(lengths))
+
+
+class ByteHashes:
+    """Hashes of any byte strings of one chunk of text, from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTES[data] * powers(_BASE, len(data)), out=self._sums[1:])
+        self._size = len(data)
+
+    def every(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes from each byte on."""
+        count = max(0, self._size - length + 1)
+        found = self._sums[length:length + count] - self._sums[:count]
+        found *= powers(_INVERSE, self._size + 1)[:count]
+        return mix(found)
+
+    def strings(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of each string from starts to ends."""
+        found = (self._sums[ends] - self._sums[starts]) * powers(_INVERSE, self._size + 1)[starts]
+        return mix(found + (ends - starts).astype(np.uint64))
