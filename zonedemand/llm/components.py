@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonedemand.session import shared_root
+from zonedemand.session import run_folder, shared_root
 
 
 def cut(table: DataFrame) -> DataFrame:
@@ -14,6 +14,17 @@ def cut(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table, written to a new folder below the shared one and read again.
+
+    For large tables: the files are columnar and compressed, which checkpoints are not.
+    They stay until the shared folder is cleared.
+    """
+    path = run_folder(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node reachable.
 

@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from zonedemand.llm.components import connected_components, cut
+from zonedemand.llm.components import connected_components, cut, written
 from zonedemand.llm.recurrence import recurring
 from zonedemand.llm.text import chunks, mix, shingle_sets
 
 #: Bands of sets below this size also index each segment's content less one shingle.
 SMALL = 128
 
+_MEMBER = ("doc_id", "n_shingles", "component")
+
 
 def most_different(one, other, percent: int):
     """Most shingles in which sets of these sizes can differ and still be linked."""
@@ -136,7 +138,7 @@ def _sets(documents: DataFrame, shingle: int) -> DataFrame:
     return documents.mapInArrow(run, f"doc_id {kind}, shingles array<long>")
 
 
-def _lookups(postings: DataFrame, percent: int) -> DataFrame:
+def _lookups(postings: DataFrame, heads: DataFrame) -> DataFrame:
     """The postings (doc_id, signature) that have to be looked up, chosen by cost.
 
     Units whose content no other set has cost nothing and are taken first; the rest of
@@ -149,16 +151,16 @@ def _lookups(postings: DataFrame, percent: int) -> DataFrame:
         "second": small & (F.col("part").bitwiseAND(2) > 0),
         "segment": F.when(small, F.shiftright("part", 2)).otherwise(F.col("signature"))})
     costs = rows.groupBy("doc_id", "band", "segment").agg(
-        F.sum(F.when(~F.col("second"), F.col("n"))).alias("one"),
-        F.when(F.max("second"), F.sum("n")).alias("two"),
-        F.first(F.when(F.col("band") == 0, F.col("need_0") - F.col("units_0")).otherwise(F.col("need_1") - F.col("units_1"))).alias("short"))
-    units = costs.select("doc_id", "band", "segment", "short", F.posexplode(F.array("one", "two")).alias("unit", "cost")).where("cost is not null")
-    own = Window.partitionBy("doc_id", "band")
-    chosen = (units.withColumn("rank", F.row_number().over(own.orderBy("cost", "unit", "segment")))
-              .withColumn("budget", F.col("short") + F.count("*").over(own))
-              .where("rank <= budget").groupBy("doc_id", "band", "segment").agg(F.max("unit").alias("last")))
+        F.sum(F.when(~F.col("second"), F.col("n"))).alias("one"), F.when(F.max("second"), F.sum("n")).alias("two"))
+    units = costs.select("doc_id", "band", "segment", F.posexplode(F.array("one", "two")).alias("unit", "cost")).where("cost is not null")
+    held = units.groupBy("doc_id", "band").agg(F.count("*").alias("held"))
+    short = F.when(F.col("band") == 0, F.col("need_0") - F.col("units_0")).otherwise(F.col("need_1") - F.col("units_1"))
+    budgets = held.join(heads, "doc_id").select("doc_id", "band", (short + F.col("held")).alias("budget")).where("budget > 0")
+    rank = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy("cost", "unit", "segment"))
+    chosen = (units.join(budgets, ["doc_id", "band"]).withColumn("rank", rank).where("rank <= budget")
+              .groupBy("doc_id", "band", "segment").agg(F.max("unit").alias("last")))
     return (rows.join(chosen, ["doc_id", "band", "segment"]).where(F.col("second").cast("int") <= F.col("last"))
-            .select("doc_id", "signature", "n_shingles"))
+            .select("doc_id", "signature").distinct())
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -169,6 +171,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(common * (100 + percent) >= percent * (F.size("x") + F.size("y"))).select("a", "b")
 
 
+def _labelled(table: DataFrame, groups: DataFrame) -> DataFrame:
+    """table with the component of each doc_id so far."""
+    found = table.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return found.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _pairs(both: DataFrame, percent: int) -> DataFrame:
+    """Distinct (a, b) from rows that hold two documents, if unjoined and of sizes that can be linked."""
+    sizes = [F.col("n_shingles"), F.col("other_n_shingles")]
+    return (both.where((F.col("component") != F.col("other_component")) & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent))
+            .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
+
+
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): groups of documents linked by similar shingle sets.
 
@@ -184,32 +199,36 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     profiles = cut(_profiles(documents, shingle, percent))
     prints = ["print_a", "print_b", "n_shingles"]
     leaders = profiles.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("leader"))
-    # Equal sets are represented by one document, so copies cost one row each from here on.
+    # Equal sets are represented by one document, so copies are done with here.
     heads = (profiles.join(leaders.select(*prints, F.col("leader").alias("doc_id")), [*prints, "doc_id"])
              .drop("print_a", "print_b").dropDuplicates(["doc_id"]))
-    postings = cut(_shared_signatures(documents, shingle, percent).join(heads, "doc_id").distinct())
-    lookups = cut(_lookups(postings, percent))
-    members = postings.select("doc_id", "signature", "n_shingles").join(lookups.select("signature").distinct(), "signature").distinct()
-    members = cut(members)
-    sets = cut(_sets(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), shingle))
-
-    # First each group's members against one of them. That joins up groups of near copies of any size.
-    centres = members.groupBy("signature").agg(F.min("doc_id").alias("a"))
-    stars = members.join(centres, "signature").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = cut(_verified(stars, sets, percent))
-    groups = connected_components(links)
-
-    # Then what has to be looked up and isn't joined up yet.
-    def labelled(table):
-        return table.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-
-    seekers = labelled(lookups).select("signature", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
-    found = labelled(members).select("signature", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
-    mixed = labelled(members).groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
-    rest = (seekers.join(mixed, "signature").join(found, "signature")
-            .where((F.col("c_a") != F.col("c_b")) & (F.col("n_a") <= F.col("n_b")) & (F.col("n_b") * percent <= F.col("n_a") * 100))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
+    postings = written(_shared_signatures(documents, shingle, percent).join(heads.select("doc_id"), "doc_id", "left_semi").distinct(), "postings")
+    lookups = written(_lookups(postings, heads).join(heads.select("doc_id", "n_shingles"), "doc_id"), "lookups")
+    members = written(postings.select("doc_id", "signature").join(lookups.select("signature").distinct(), "signature", "left_semi")
+                      .distinct().join(heads.select("doc_id", "n_shingles"), "doc_id"), "members")
+    sets = written(_sets(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), shingle), "shingle-sets")
+
+    # First the members of each signature are held against one of them: the smallest, which
+    # most signatures of a group of copies share, then any one. That joins up near copies
+    # with a number of pairs in proportion to their number.
+    tried = links = None
+    groups = heads.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
+    for order in (F.col("doc_id"), F.xxhash64("doc_id", "signature")):
+        found = _labelled(members, groups)
+        centres = found.groupBy("signature").agg(
+            F.min_by(F.struct(*(F.col(c).alias(f"other_{c}") for c in _MEMBER)), order).alias("centre"),
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        stars = cut(_pairs(found.join(centres, "signature").select("doc_id", "n_shingles", "component", "centre.*"), percent))
+        new = _verified(stars, sets, percent)
+        tried, links = (stars, cut(new)) if tried is None else (tried.unionByName(stars), links.unionByName(cut(new)))
+        groups = connected_components(links)
+
+    # Then everything that has to be looked up and isn't joined up yet.
+    found = _labelled(members, groups)
+    mixed = found.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    seekers = _labelled(lookups, groups).join(mixed.select("signature"), "signature")
+    rest = _pairs(seekers.join(found.select("signature", *(F.col(c).alias(f"other_{c}") for c in _MEMBER)), "signature"), percent)
+    rest = rest.join(tried, ["a", "b"], "left_anti")
     groups = connected_components(links.unionByName(_verified(rest, sets, percent)))
 
     named = profiles.select("doc_id", *prints).join(leaders, prints, "left")

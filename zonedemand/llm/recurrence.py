@@ -28,7 +28,7 @@ def recurring(table: DataFrame, keyed: Callable[[Iterator[pa.RecordBatch]], Keye
     the bare key with other classes. later: of each key, leave out the first occurrence
     by doc_id and place.
     """
-    buckets = 8 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches):
         for ids, owners, places, keys, details in keyed(batches):
