@@ -65,5 +65,6 @@ def with_copies(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
 
 def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
     """The mixed documents, each row as often as ``with_copies`` tells, with the columns of ``documents``."""
-    taken = with_copies(documents, weights, most, seed).where("copies > 0")
-    return taken.select(*(taken[f"`{c}`"] for c in documents.columns), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", "source")
+    taken = with_copies(rows, weights, most, seed).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonedemand.llm import decontamination, mixing, ngram_join, repeated_bytes, repeated_passages, sharding
+from zonedemand.llm import (decontamination, embedding_dedup, language_id, line_dedup, mixing, ngram_join, repeated_bytes,
+                            repeated_passages, secret_scan, sharding)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +48,23 @@ def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte counts and a digest of each document without 200-byte strings that occur elsewhere."""
     rows = repeated_bytes.remove_repeated_bytes(_read(spark, tables_dir, "documents"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return embedding_dedup.similar_vectors(_read(spark, tables_dir, "embeddings"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold credentials, and how many of each base kind."""
+    return secret_scan.secret_digest(_read(spark, tables_dir, "documents"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by a model from three quarters of the labelled ones."""
+    return language_id.predicted_languages(_read(spark, tables_dir, "documents"))
+
+
+def similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of lines whose sets of five characters are at least 80% alike, and which line of each stays."""
+    return line_dedup.similar_lines(_read(spark, tables_dir, "documents"))

@@ -134,8 +134,9 @@ def assign_shards(rows: DataFrame, shards: int = 16) -> DataFrame:
 
 def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
     """documents with shard and slot; equal texts share a shard and sizes in bytes are near equal."""
-    rows = documents.drop("key", "size", "shard", "slot").withColumns({"key": text_key(F.col("text")), "size": text_bytes(F.col("text"))})
-    return assign_shards(rows, shards).drop("key", "size")
+    rows = documents.drop("shard", "slot").select(
+        F.struct("*").alias("row"), "doc_id", text_key(F.col("text")).alias("key"), text_bytes(F.col("text")).alias("size"))
+    return assign_shards(rows, shards).select("row.*", "shard", "slot")
 
 
 def shard_list(documents: DataFrame, shards: int = 16) -> DataFrame:
