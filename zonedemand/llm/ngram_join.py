@@ -171,10 +171,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(common * (100 + percent) >= percent * (F.size("x") + F.size("y"))).select("a", "b")
 
 
-def _labelled(table: DataFrame, groups: DataFrame) -> DataFrame:
-    """table with the component of each doc_id so far."""
-    found = table.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return found.withColumn("component", F.coalesce("component", "doc_id"))
+def _joined(groups: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The groups (node, component) after linking those pairs that are similar."""
+    links = cut(_verified(pairs, sets, percent))
+    if links.isEmpty():
+        return groups
+    return connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def _pairs(both: DataFrame, percent: int) -> DataFrame:
@@ -203,33 +205,35 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     heads = (profiles.join(leaders.select(*prints, F.col("leader").alias("doc_id")), [*prints, "doc_id"])
              .drop("print_a", "print_b").dropDuplicates(["doc_id"]))
     postings = written(_shared_signatures(documents, shingle, percent).join(heads.select("doc_id"), "doc_id", "left_semi").distinct(), "postings")
-    lookups = written(_lookups(postings, heads).join(heads.select("doc_id", "n_shingles"), "doc_id"), "lookups")
-    members = written(postings.select("doc_id", "signature").join(lookups.select("signature").distinct(), "signature", "left_semi")
-                      .distinct().join(heads.select("doc_id", "n_shingles"), "doc_id"), "members")
+    lookups = written(_lookups(postings, heads), "lookups")
+    members = written(postings.select("doc_id", "signature").join(lookups.select("signature").distinct(), "signature", "left_semi").distinct(), "members")
     sets = written(_sets(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), shingle), "shingle-sets")
-
-    # First the members of each signature are held against one of them: the smallest, which
-    # most signatures of a group of copies share, then any one. That joins up near copies
-    # with a number of pairs in proportion to their number.
-    tried = links = None
-    groups = heads.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
-    for order in (F.col("doc_id"), F.xxhash64("doc_id", "signature")):
-        found = _labelled(members, groups)
-        centres = found.groupBy("signature").agg(
-            F.min_by(F.struct(*(F.col(c).alias(f"other_{c}") for c in _MEMBER)), order).alias("centre"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        stars = cut(_pairs(found.join(centres, "signature").select("doc_id", "n_shingles", "component", "centre.*"), percent))
-        new = _verified(stars, sets, percent)
-        tried, links = (stars, cut(new)) if tried is None else (tried.unionByName(stars), links.unionByName(cut(new)))
-        groups = connected_components(links)
+    # How many signatures a document shares with others: most in the text that the copies of a group stem from.
+    shared = members.join(members.groupBy("signature").agg(F.count("*").alias("n")), "signature").groupBy("doc_id").agg(F.sum("n").alias("degree"))
+    facts = cut(heads.select("doc_id", "n_shingles").join(shared, "doc_id"))
+    groups = facts.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
+
+    def labelled(table: DataFrame) -> DataFrame:
+        known = facts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        return table.join(known.withColumn("component", F.coalesce("component", "doc_id")), "doc_id")
+
+    # First the members of each signature are held against one of them: the best connected,
+    # then one of a few others. That joins up near copies with pairs in proportion to their number.
+    others = [F.col(c).alias(f"other_{c}") for c in _MEMBER]
+    tried = None
+    for order in (F.struct("degree", "doc_id"), F.xxhash64("doc_id", F.pmod("signature", F.lit(8)))):
+        found = labelled(members)
+        centres = found.groupBy("signature").agg(F.max_by(F.struct(*others), order).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high"))
+        stars = cut(_pairs(found.join(centres.where("low < high"), "signature").select(*_MEMBER, "centre.*"), percent))
+        tried = stars if tried is None else tried.unionByName(stars)
+        groups = _joined(groups, stars, sets, percent)
 
     # Then everything that has to be looked up and isn't joined up yet.
-    found = _labelled(members, groups)
+    found = labelled(members)
     mixed = found.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    seekers = _labelled(lookups, groups).join(mixed.select("signature"), "signature")
-    rest = _pairs(seekers.join(found.select("signature", *(F.col(c).alias(f"other_{c}") for c in _MEMBER)), "signature"), percent)
-    rest = rest.join(tried, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(_verified(rest, sets, percent)))
+    seekers = labelled(lookups).join(mixed.select("signature"), "signature")
+    rest = _pairs(seekers.join(found.select("signature", *others), "signature"), percent)
+    groups = _joined(groups, rest.join(tried, ["a", "b"], "left_anti"), sets, percent)
 
     named = profiles.select("doc_id", *prints).join(leaders, prints, "left")
     named = named.join(groups.withColumnRenamed("node", "leader"), "leader", "left")

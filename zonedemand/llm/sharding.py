@@ -86,11 +86,15 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     cells = _Cells(sums(FIRST_BITS, None, 0))
     while True:
         low, high = cells.smallest(shards, True), cells.smallest(shards, False)
-        doubtful = set()
-        if low < high:
-            for first, last in zip([0, *cells.walk(low, shards, False)], cells.walk(high, shards, True)):
-                a, b = bisect_right(cells.ends, first) - 1, bisect_left(cells.ends, min(cells.total, max(last, first + high)))
-                doubtful |= {k for k in range(max(0, a), b) if not cells.cells[k][3]}
+        doubtful, before = set(), 0
+        for first, last in zip(cells.walk(low, shards, False), cells.walk(high, shards, True)) if low < high else ():
+            a = bisect_right(cells.ends, first) - 1
+            stuck = first == before
+            b = a + 1 if stuck else max(a + 1, bisect_left(cells.ends, last))
+            doubtful |= {k for k in range(a, min(b, len(cells.cells))) if not cells.cells[k][3]}
+            before = first
+            if stuck:  # a cell is larger than a shard; what follows it is known once it is divided
+                break
         if not doubtful:
             return cells.cuts(high, shards)
         kept = [c for k, c in enumerate(cells.cells) if k not in doubtful]
