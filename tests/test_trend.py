@@ -20,7 +20,10 @@ def _brute_force(rows):
         counts[(zone, ts.hour, ts.isoweekday() % 7 + 1, _week_start(ts))] += 1
     keys = set(counts) | {(z, h, d, w + dt.timedelta(days=7)) for z, h, d, w in counts}
     out = set()
+    dates = {(w, d) for _, _, d, w in counts}
     for z, h, d, w in keys:
+        if (w, d) not in dates:
+            continue
         now = counts.get((z, h, d, w), 0)
         before = counts.get((z, h, d, w - dt.timedelta(days=7)), 0)
         out.add((z, h, d, w, now, before, now - before, (now - before) / before if before else None))
@@ -42,9 +45,9 @@ def test_trend_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, PULocationID int")
     got = {tuple(r) for r in trend.zone_trend(df).select(*trend.TREND_COLUMNS).collect()}
     assert got == _brute_force(rows)
-    # The slot with no trips in week 3 still shows the fall to zero.
-    fell = {(r[3], r[4], r[5]) for r in got if r[0] == 10 and r[1] == 8}
-    assert (dt.date(2025, 1, 20), 0, 2) in fell
+    # Zone 132 falls to zero on a date with trips elsewhere; nothing is said of a week without any.
+    assert (132, 8, 2, dt.date(2025, 1, 13), 0, 40, -40, -1.0) in got
+    assert not any(r[3] == dt.date(2025, 1, 20) for r in got)
 
 
 def test_shifting_zones_counts_compared_slots(spark):
@@ -53,5 +56,5 @@ def test_shifting_zones_counts_compared_slots(spark):
     df = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, PULocationID int")
     got = {tuple(r) for r in trend.shifting_zones(trend.zone_trend(df)).collect()}
     # Week 2 compares only the 09:00 slot (up by one); the new 10:00 slot is not a rise.
-    # Week 3 compares both week-2 slots, which fall to zero.
-    assert got == {(5, dt.date(2025, 3, 10), 1, 1, 0, 1), (5, dt.date(2025, 3, 17), 2, 0, 2, -5)}
+    # The data ends with week 2, so no slot falls after it.
+    assert got == {(5, dt.date(2025, 3, 10), 1, 1, 0, 1)}

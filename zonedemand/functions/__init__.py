@@ -10,30 +10,28 @@ from zonedemand.functions.calendar import (
     weekend_flag,
 )
 from zonedemand.functions.numeric import (
-    micro_count,
-    micro_sum,
-    micro_units,
+    exact_total,
     mean_from_parts,
+    merged_total,
     nan_to_null,
-    round_half_up,
     rounded_mean,
     sigmoid,
+    value_count,
 )
 
 __all__ = [
     "calendar_columns",
     "epoch_micros",
+    "exact_total",
     "iso_to_sunday_first",
     "mean_from_parts",
-    "micro_count",
-    "micro_sum",
-    "micro_units",
+    "merged_total",
     "nan_to_null",
     "pickup_timestamp",
-    "round_half_up",
     "rounded_mean",
     "sigmoid",
     "sunday_first_to_iso",
+    "value_count",
     "weekday_name",
     "weekend_flag",
 ]

@@ -15,6 +15,8 @@ from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 # Display names for day_of_week, Sunday = 1 first.
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
+_DATE_AND_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{1,2}"
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -22,14 +24,14 @@ def pickup_timestamp(col: Column | str, dtype=None) -> Column:
     """Wall-clock ``timestamp_ntz`` from a timestamp or ISO text column.
 
     Text may use ``T`` or a space, a fraction and an offset; the written wall clock is
-    kept and anything unparseable (including impossible dates) becomes null rather
-    than failing the job under ANSI mode.
+    kept and anything unparseable (including impossible dates, and dates without a
+    time) becomes null rather than failing the job under ANSI mode.
     """
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, TimestampNTZType):
         return c
     if isinstance(dtype, StringType) or dtype is None:
-        return c.try_cast("timestamp_ntz")
+        return F.when(c.rlike(_DATE_AND_TIME), c.try_cast("timestamp_ntz"))
     if isinstance(dtype, TimestampType):
         return c.cast("timestamp_ntz")
     return c.try_cast("string").try_cast("timestamp_ntz")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Measures are summed exactly as whole micro-units (millionths) in 64-bit integers:
-# long sums stay on Spark's fast aggregation path (wide decimals would box every row
-# into a BigDecimal), are exact for any split into tasks, files or micro-batches, and
-# hold more than 9 x 10^12 units of a measure per cell.
-MICRO_UNITS = 1_000_000
+# Measures are summed as decimals with 12 digits after the point, so sums are the same for
+# any split into tasks, files or micro-batches. A finite value of 10^26 or more does not fit
+# and stops the job; infinities are summed beside the finite values.
+EXACT = "decimal(38,12)"
 
 
 def nan_to_null(c: Column) -> Column:
@@ -17,47 +16,37 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
 
 
-def micro_units(c: Column) -> Column:
-    """A measure as whole millionths, rounded half away from zero.
-
-    NaN, infinities, nulls and values beyond the 64-bit range become null.
-    """
-    v = nan_to_null(c) * F.lit(float(MICRO_UNITS))
-    rounded = F.signum(v) * F.floor(F.abs(v) + F.lit(0.5))
-    return F.when(F.abs(v) < F.lit(9.0e18), rounded).cast("long")
+def exact_total(c: Column) -> Column:
+    """Aggregate: sum of the non-null, non-NaN values, as (finite, infinite)."""
+    v = nan_to_null(c)
+    endless = F.abs(v) == F.lit(float("inf"))
+    return F.struct(F.sum(F.when(~endless, v).cast(EXACT)).cast(EXACT).alias("finite"),
+                    F.sum(F.when(endless, v)).alias("infinite"))
 
 
-def micro_sum(c: Column) -> Column:
-    """Aggregate: exact sum of the non-null, non-NaN values, in micro-units."""
-    return F.sum(micro_units(c))
+def merged_total(name: str) -> Column:
+    """Aggregate: the sum of stored totals."""
+    return F.struct(F.sum(f"{name}.finite").cast(EXACT).alias("finite"), F.sum(f"{name}.infinite").alias("infinite"))
 
 
-def micro_count(c: Column) -> Column:
+def value_count(c: Column) -> Column:
     """Aggregate: number of non-null, non-NaN values."""
-    return F.count(micro_units(c))
+    return F.count(nan_to_null(c))
 
 
-def mean_from_parts(total_micros: Column, count: Column, digits: int = 3) -> Column:
-    """Exact mean from a micro-unit sum and a count, rounded half away from zero.
+def mean_from_parts(total: Column, count: Column, digits: int = 3) -> Column:
+    """Mean from a total and a count, rounded half away from zero.
 
-    Only this per-group step uses decimal integer arithmetic (``div``), so there is no
-    intermediate rounding however the sum was split. A zero count gives null.
+    A zero count gives null. With infinite values the mean is infinite, or NaN if they
+    have both signs.
     """
-    step = 10 ** (6 - digits)
     n = F.when(count > 0, count).cast("decimal(20,0)")
-    t = total_micros.cast("decimal(38,0)")
-    k = F.call_function("div", F.lit(2) * F.abs(t) + F.lit(step) * n, F.lit(2 * step) * n)
-    return F.when(t < 0, -k).otherwise(k).cast("double") / F.lit(float(10 ** digits))
+    return F.coalesce(total["infinite"], F.round(total["finite"] / n, digits).cast("double"))
 
 
 def rounded_mean(c: Column, digits: int = 3) -> Column:
     """Aggregate: exact mean of the non-null, non-NaN values, rounded half up."""
-    return mean_from_parts(micro_sum(c), micro_count(c), digits)
-
-
-def round_half_up(c: Column, digits: int) -> Column:
-    """Round a double half up on its shortest decimal form (Spark's ``round``)."""
-    return F.round(c, digits)
+    return mean_from_parts(exact_total(c), value_count(c), digits)
 
 
 def sigmoid(x: Column) -> Column:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from zonedemand.functions import (
     calendar_columns,
-    micro_count,
-    micro_sum,
+    exact_total,
     mean_from_parts,
+    merged_total,
     nan_to_null,
     weekend_flag,
+    value_count,
 )
 from zonedemand.operators.trips import TAXI, TripColumns, project_trips
 
@@ -57,17 +58,17 @@ def valid_cell_rows(trips: DataFrame, cols: TripColumns = TAXI, measures: bool =
 
 def cell_partials(rows: DataFrame, distance: str = "trip_distance", fare: str = "fare_amount",
                   keys: tuple[str, ...] = CELL) -> DataFrame:
-    """Mergeable per-cell parts: count, and exact micro-unit sum and count of each measure.
+    """Mergeable per-cell parts: count, and exact sum and count of each measure.
 
     Sums of parts are exact, so partials from tasks, files or micro-batches roll up to
     the same means as a single pass.
     """
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("ride_count"),
-        micro_sum(F.col(distance)).alias("sum_trip_distance_micros"),
-        micro_count(F.col(distance)).alias("n_trip_distance"),
-        micro_sum(F.col(fare)).alias("sum_fare_amount_micros"),
-        micro_count(F.col(fare)).alias("n_fare_amount"),
+        exact_total(F.col(distance)).alias("total_trip_distance"),
+        value_count(F.col(distance)).alias("n_trip_distance"),
+        exact_total(F.col(fare)).alias("total_fare_amount"),
+        value_count(F.col(fare)).alias("n_fare_amount"),
     )
 
 
@@ -75,16 +76,16 @@ def finish_cells(partials: DataFrame, keys: tuple[str, ...] = CELL) -> DataFrame
     """Merge cell partials (of any split) into counts and rounded exact means."""
     merged = partials.groupBy(*keys).agg(
         F.sum("ride_count").alias("ride_count"),
-        F.sum("sum_trip_distance_micros").alias("sum_trip_distance_micros"),
+        merged_total("total_trip_distance").alias("total_trip_distance"),
         F.sum("n_trip_distance").alias("n_trip_distance"),
-        F.sum("sum_fare_amount_micros").alias("sum_fare_amount_micros"),
+        merged_total("total_fare_amount").alias("total_fare_amount"),
         F.sum("n_fare_amount").alias("n_fare_amount"),
     )
     return merged.select(
         *keys,
         F.col("ride_count").cast("long").alias("ride_count"),
-        mean_from_parts(F.col("sum_trip_distance_micros"), F.col("n_trip_distance")).alias("avg_trip_distance"),
-        mean_from_parts(F.col("sum_fare_amount_micros"), F.col("n_fare_amount")).alias("avg_fare_amount"),
+        mean_from_parts(F.col("total_trip_distance"), F.col("n_trip_distance")).alias("avg_trip_distance"),
+        mean_from_parts(F.col("total_fare_amount"), F.col("n_fare_amount")).alias("avg_fare_amount"),
     )
 
 
@@ -92,8 +93,8 @@ def aggregate_cells(rows: DataFrame, distance: str = "trip_distance", fare: str
     """Count and exact rounded means per cell, with the weekend flag, in one aggregate."""
     return rows.groupBy(*CELL).agg(
         F.count(F.lit(1)).alias("ride_count"),
-        mean_from_parts(micro_sum(F.col(distance)), micro_count(F.col(distance))).alias("avg_trip_distance"),
-        mean_from_parts(micro_sum(F.col(fare)), micro_count(F.col(fare))).alias("avg_fare_amount"),
+        mean_from_parts(exact_total(F.col(distance)), value_count(F.col(distance))).alias("avg_trip_distance"),
+        mean_from_parts(exact_total(F.col(fare)), value_count(F.col(fare))).alias("avg_fare_amount"),
     ).select(
         *CELL, weekend_flag(F.col("day_of_week")).alias("is_weekend"),
         "ride_count", "avg_trip_distance", "avg_fare_amount",

@@ -50,14 +50,15 @@ DECODED_COLUMNS = (
 
 
 def _text(value: Column) -> Column:
-    return F.decode(value, "UTF-8")
+    """Bytes as text; those that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def parse_events(messages: DataFrame, iso_weekdays: bool = True, keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
     """Every message with its decoded fields and a rejection ``reason`` (null when kept).
 
     Reasons, first that applies: 'no_value' (null or empty value), 'malformed' (not a
-    JSON object), 'bad_pickup' (pickup text missing or not a date-time), 'no_zone'.
+    JSON object in UTF-8), 'bad_pickup' (pickup text missing or not a date-time), 'no_zone'.
     Hour and month are the sent values, else derived from the pickup; a sent weekday in
     ISO numbering is converted to Sunday = 1, else derived. NaN numbers read as null.
     """
@@ -67,8 +68,8 @@ def parse_events(messages: DataFrame, iso_weekdays: bool = True, keep: tuple[str
     ev = F.from_json(text, EVENT_SCHEMA, {"mode": "PERMISSIVE"})
     # Bare NaN / Infinity numbers are read as null by from_json; blank them out for the
     # strict object test, which would otherwise reject the whole record.
-    strict = F.regexp_replace(text, r"([:\[,]\s{0,16})-?(NaN|Infinity)(\s{0,16}[,}\]])", "$1null$3")
-    is_object = F.json_object_keys(strict).isNotNull()
+    strict = F.regexp_replace(text, r"([:\[,]\s*)-?(NaN|Infinity)(\s*[,}\]])", "$1null$3")
+    is_object = F.json_object_keys(strict).isNotNull() & F.is_valid_utf8(F.col("value").cast("string"))
     ts = pickup_timestamp(ev["tpep_pickup_datetime"], StringType())
     derived = calendar_columns(ts)
     sent_dow = ev["day_of_week"]

@@ -92,7 +92,7 @@ def series_deltas(samples: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         F.struct(*SERIES).alias("_series"),
         F.coalesce(F.floor(t / F.lit(b)).cast("long"), F.lit(-(2 ** 63))).alias("_bucket"),
     )
-    w = Window.partitionBy("_series", "_bucket").orderBy("t")
+    w = Window.partitionBy("_series", "_bucket").orderBy("t", "value")
     lagged = rows.select(
         *SERIES, "_series", "_bucket", "bucket", "t", "sample_ts", "value",
         F.lag("value").over(w).alias("_lag_value"), F.lag("t").over(w).alias("_lag_t"),

@@ -39,7 +39,8 @@ def zone_trend(trips: DataFrame, cols: TripColumns = TAXI) -> DataFrame:
     """Per weekly slot and week: trips, the week before's trips, the change and its share.
 
     A row exists for every week in which the slot had trips, and for the week after
-    each such week (so falls to zero show). ``prev_week_trips`` is 0 when the slot had
+    each such week (so falls to zero show), unless no zone has trips on that date, as
+    where the data ends. ``prev_week_trips`` is 0 when the slot had
     no trips the week before; ``pct_change`` is ``change / prev_week_trips`` and null
     when there is nothing to compare with.
     """
@@ -55,7 +56,7 @@ def zone_trend(trips: DataFrame, cols: TripColumns = TAXI) -> DataFrame:
     paired = both.groupBy(*SLOT, F.col("e.week").alias("week_start")).agg(
         F.sum("e.now").cast("long").alias("trips"), F.sum("e.before").cast("long").alias("prev_week_trips"))
     change = F.col("trips") - F.col("prev_week_trips")
-    return paired.select(
+    return paired.join(weekly.select("week_start", "day_of_week").distinct(), ["week_start", "day_of_week"], "left_semi").select(
         *SLOT, "week_start", "trips", "prev_week_trips", change.alias("change"),
         F.when(F.col("prev_week_trips") > 0, change / F.col("prev_week_trips")).alias("pct_change"),
     )

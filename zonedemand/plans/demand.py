@@ -98,10 +98,10 @@ c AS (
     SELECT PULocationID, hour, day_of_week, month,
            CAST(CASE WHEN day_of_week IN (1, 7) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
            CAST(count(*) AS BIGINT) AS ride_count,
-           sum(CASE WHEN isfinite(d) AND abs(d) < 9.0e18 THEN TRY_CAST(sign(d) * floor(abs(d) + 0.5) AS HUGEINT) END) AS sd,
-           count(CASE WHEN isfinite(d) AND abs(d) < 9.0e18 THEN 1 END) AS nd,
-           sum(CASE WHEN isfinite(f) AND abs(f) < 9.0e18 THEN TRY_CAST(sign(f) * floor(abs(f) + 0.5) AS HUGEINT) END) AS sf,
-           count(CASE WHEN isfinite(f) AND abs(f) < 9.0e18 THEN 1 END) AS nf
+           sum(CASE WHEN isfinite(d) THEN TRY_CAST(sign(d) * floor(abs(d) + 0.5) AS HUGEINT) END) AS sd,
+           count(CASE WHEN isfinite(d) THEN 1 END) AS nd,
+           sum(CASE WHEN isfinite(f) THEN TRY_CAST(sign(f) * floor(abs(f) + 0.5) AS HUGEINT) END) AS sf,
+           count(CASE WHEN isfinite(f) THEN 1 END) AS nf
     FROM v GROUP BY ALL
 ),
 m AS (

@@ -45,7 +45,7 @@ trend AS (
     SELECT PULocationID, hour, day_of_week, week_start, trips, prev_week_trips,
            trips - prev_week_trips AS change,
            CASE WHEN prev_week_trips > 0 THEN (trips - prev_week_trips) / prev_week_trips END AS pct_change
-    FROM t
+    FROM t WHERE (week_start, day_of_week) IN (SELECT (week_start, day_of_week) FROM c)
 )
 """
 
