@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from zonedemand.llm.components import checked, connected_components, cut
 
 #: Vectors for each pivot, most pivots, and vectors of a block.
-PER_PIVOT, MOST_PIVOTS, BLOCK = 2_000, 512, 1_500
+PER_PIVOT, MOST_PIVOTS, BLOCK = 10_000, 512, 3_000
 
 
 def _unit(column: pd.Series) -> np.ndarray:
@@ -59,9 +59,11 @@ def _compare(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
     a, b = (sides[0], sides[0]) if same else sides
     if not len(a) or not len(b):
         return pd.DataFrame({"vec_id": [], "links": [], "least": []})
-    linked = (_unit(a["embedding"]) @ _unit(b["embedding"]).T >= cosine) & (a["home"].to_numpy()[:, None] | b["home"].to_numpy()[None])
+    linked = _unit(a["embedding"]) @ _unit(b["embedding"]).T >= cosine
     if same:
         np.fill_diagonal(linked, False)
+    if not linked.any():
+        return pd.DataFrame({"vec_id": [], "links": [], "least": []})
     ids = [a["vec_id"].to_numpy(), b["vec_id"].to_numpy()]
     least, most = [x.copy() for x in ids], np.iinfo(np.int64).max
     while True:
@@ -102,12 +104,15 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
         count = min(MOST_PIVOTS, vectors.count() // PER_PIVOT + 1)
         pivots = _unit(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).toPandas()["embedding"])
         cells = cut(_cells(vectors, pivots, float(np.sqrt(2 - 2 * cosine)) + 1e-9))
-        blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))  # a row for each pivot
-        placed = cells.join(checked(cut(blocks)), "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
-        pairs = placed.select("vec_id", "n", "embedding", "home", "cell", "block", other).select(
-            "vec_id", "n", "embedding", "home", "cell", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"),
-            (F.col("block") > F.col("partner")).cast("int").alias("side"))
+        size = lambda home: F.ceil(F.count_if(F.col("home") == F.lit(home)) / BLOCK)
+        blocks = cut(cells.groupBy("cell").agg(size(True).alias("homes"), size(False).alias("guests")))  # a row for each pivot
+        # Blocks of a cell's own vectors meet each other and those of its guests, which are numbered from -1 down.
+        own, until = F.pmod(F.xxhash64("vec_id"), F.when(F.col("home"), F.col("homes")).otherwise(F.col("guests"))), F.col("homes") - 1
+        placed = cells.join(checked(blocks), "cell").withColumn("block", F.when(F.col("home"), own).otherwise(-1 - own))
+        partner = F.explode(F.sequence(F.when(F.col("home"), -F.col("guests")).otherwise(F.lit(0)), until))
+        pairs = placed.where("homes > 0").select("vec_id", "n", "embedding", "cell", "block", partner.alias("partner")).select(
+            "vec_id", "n", "embedding", "cell", F.greatest("block", "partner").alias("one"), F.least("block", "partner").alias("other"),
+            (F.col("block") < F.col("partner")).cast("int").alias("side"))
         found.append(pairs.groupBy("cell", "one", "other").applyInPandas(
             lambda frame: _compare(frame, cosine), "vec_id long, links long, least long"))
     named = named.join(groups.drop("embedding"), ["key_a", "key_b"], "left")

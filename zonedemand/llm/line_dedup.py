@@ -56,10 +56,12 @@ def similar_lines(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
                 .select(F.col("centre.line_key").alias("a"), F.col("line_key").alias("b")).distinct())
     ends = pairs.select(F.col("a").alias("line_key")).unionByName(pairs.select(F.col("b").alias("line_key"))).distinct()
     needed = cut(texts.join(ends, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line")))
-    sets = needed.select("line_key", _shingles(F.col("line"), shingle).alias("set"))
-    both = (pairs.join(sets.select(F.col("line_key").alias("a"), F.col("set").alias("x")), "a")
-            .join(sets.select(F.col("line_key").alias("b"), F.col("set").alias("y")), "b"))
-    links = both.where(F.size(F.array_intersect("x", "y")) * (100 + percent) >= percent * (F.size("x") + F.size("y"))).select("a", "b")
+    both = (pairs.join(needed.select(F.col("line_key").alias("a"), F.col("line").alias("x")), "a")
+            .join(needed.select(F.col("line_key").alias("b"), F.col("line").alias("y")), "b"))
+    # The sets are made after the joins, which move short lines instead, and once for each pair.
+    sets = F.array(F.struct(_shingles(F.col("x"), shingle).alias("x"), _shingles(F.col("y"), shingle).alias("y")))
+    alike = F.exists(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) * (100 + percent) >= percent * (F.size(s["x"]) + F.size(s["y"])))
+    links = both.where(alike).select("a", "b")
     groups = connected_components(links).withColumnRenamed("node", "line_key")
 
     named = rows.select("doc_id", "line_no", "line_key").join(groups, "line_key", "left").select(
