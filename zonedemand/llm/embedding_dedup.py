@@ -21,7 +21,7 @@ PER_PIVOT, MOST_PIVOTS, BLOCK = 10_000, 512, 3_000
 
 
 def _unit(column: pd.Series) -> np.ndarray:
-    vectors = np.array(column.tolist(), dtype=np.float64)
+    vectors = np.stack(column.to_numpy()).astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -59,11 +59,18 @@ def _compare(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
     a, b = (sides[0], sides[0]) if same else sides
     if not len(a) or not len(b):
         return pd.DataFrame({"vec_id": [], "links": [], "least": []})
-    linked = _unit(a["embedding"]) @ _unit(b["embedding"]).T >= cosine
+    x, y = _unit(a["embedding"]), _unit(b["embedding"])
+    # Single precision is off by less than the margin, so it tells which rows need the exact product.
+    rough = x.astype(np.float32) @ y.astype(np.float32).T
     if same:
-        np.fill_diagonal(linked, False)
-    if not linked.any():
+        np.fill_diagonal(rough, -1)
+    near = rough.max(axis=1) >= cosine - 1e-4
+    if not near.any():
         return pd.DataFrame({"vec_id": [], "links": [], "least": []})
+    linked = np.zeros(rough.shape, dtype=bool)
+    linked[near] = x[near] @ y.T >= cosine
+    if same:
+        np.fill_diagonal(linked, False)
     ids = [a["vec_id"].to_numpy(), b["vec_id"].to_numpy()]
     least, most = [x.copy() for x in ids], np.iinfo(np.int64).max
     while True:
