@@ -64,16 +64,42 @@ def _components(nodes, linked):
     return label
 
 
-def test_similar_documents_equal_all_pairs(documents, rows):
+def _similar_groups(texts: dict) -> dict:
+    """Set size and component of each document by comparing all pairs."""
     sets = {}
-    for i, text, *_ in rows:
+    for i, text in texts.items():
         w = _words(text, fold=True)
         sets[i] = {tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set())
     linked = [(a, b) for a, b in itertools.combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    want = {i: (len(sets[i]), c) for i, c in _components(sets, linked).items()}
+    return {i: (len(sets[i]), c) for i, c in _components(sets, linked).items()}
+
+
+def test_similar_documents_equal_all_pairs(documents, rows):
+    want = _similar_groups({i: text for i, text, *_ in rows})
     assert {r[0]: (r[1], r[2]) for r in ngram_join.similar_documents(documents).collect()} == want
 
 
+def test_similar_documents_in_a_crowd_of_changed_copies(spark):
+    """Copies of one invented text, most too changed to link with it, and copies of those."""
+    pick = random.Random(11)
+
+    def changed(words: list, edits: int) -> list:
+        words = list(words)
+        for _ in range(edits):
+            at = pick.randrange(len(words))
+            words[at:at + pick.choice((0, 1, 1, 1, 2))] = [f"new{pick.randrange(10**6)}"]
+        return words
+
+    base = [f"w{k}" for k in range(150)]
+    copies = [changed(base, pick.randrange(9)) for _ in range(260)]
+    copies += [changed(pick.choice(copies[:30]), pick.randrange(5)) for _ in range(90)]
+    texts = {i: " ".join(x) for i, x in enumerate(pick.sample(copies, len(copies)))}
+    found = ngram_join.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    want = _similar_groups(texts)
+    assert len({c for _, c in want.values()}) > 50
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == want
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 95), (7, 7), (None, 3)], "a long, b long")
     want = {i: 0 for i in range(41)} | {90: 90, 95: 90}

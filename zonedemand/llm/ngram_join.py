@@ -28,6 +28,12 @@ from zonedemand.llm.text import chunks, mix, shingle_sets
 #: Bands of sets below this size also index each segment's content less one shingle.
 SMALL = 128
 
+#: Most documents that share a signature and are paired directly; pairs of others are sought by their differences from a hub.
+CROWD = 32
+
+#: Classes of shingles whose parities are compared before whole sets are; a multiple of 64.
+PARITIES = 512
+
 _MEMBER = ("doc_id", "n_shingles", "component")
 
 
@@ -128,14 +134,18 @@ def _shared_signatures(documents: DataFrame, shingle: int, percent: int) -> Data
 
 
 def _sets(documents: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, shingles) with the sorted shingle hashes."""
+    """(doc_id, shingles, parity): the sorted shingle hashes, and for each of ``PARITIES`` classes of them whether its count is odd."""
     def run(batches):
         for ids, hashes, offsets in _text_chunks(batches, shingle):
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([ids, lists], names=["doc_id", "shingles"])
+            owner = np.repeat(np.arange(len(ids)), np.diff(offsets))
+            odd = np.bincount(owner * PARITIES + (hashes % np.uint64(PARITIES)).astype(np.int64), minlength=len(ids) * PARITIES) & 1
+            words = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            parity = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * (PARITIES // 64)), pa.array(words))
+            yield pa.RecordBatch.from_arrays([ids, lists, parity], names=["doc_id", "shingles", "parity"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(run, f"doc_id {kind}, shingles array<long>")
+    return documents.mapInArrow(run, f"doc_id {kind}, shingles array<long>, parity array<long>")
 
 
 def _lookups(postings: DataFrame, heads: DataFrame) -> DataFrame:
@@ -163,6 +173,15 @@ def _lookups(postings: DataFrame, heads: DataFrame) -> DataFrame:
             .select("doc_id", "signature").distinct())
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) that parities don't rule out: sets differ in at least as many shingles as parities."""
+    facts = sets.select("doc_id", "parity", F.size("shingles").alias("n"))
+    both = (pairs.join(facts.select(F.col("doc_id").alias("a"), F.col("parity").alias("x"), F.col("n").alias("n_x")), "a")
+            .join(facts.select(F.col("doc_id").alias("b"), F.col("parity").alias("y"), F.col("n").alias("n_y")), "b"))
+    differ = sum((F.bit_count(F.col("x")[k].bitwiseXOR(F.col("y")[k])) for k in range(PARITIES // 64)), F.lit(0))
+    return both.where(differ * (100 + percent) <= (100 - percent) * (F.col("n_x") + F.col("n_y"))).select("a", "b").distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose shingle sets are similar enough."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -186,6 +205,36 @@ def _pairs(both: DataFrame, percent: int) -> DataFrame:
             .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
 
 
+def _crowd_pairs(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) among the many members of a hub that may be similar: (hub, hub_component, doc_id, n_shingles, component).
+
+    All members have been compared with their hub, so of an unjoined pair one at least is
+    not similar to it. Two such documents are similar only if they share a part of what
+    sets them apart from the hub, of at least ``common`` shingles. So they share one among
+    their first differences in any fixed order. Shingles that the hub lacks come first, as
+    these are rare: copies that were each changed in their own way never meet.
+    """
+    both = (crowd.join(sets.select("doc_id", F.col("shingles").alias("own")), "doc_id")
+            .join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("base")), "hub"))
+    apart = F.concat(F.array_sort(F.array_except("own", "base")), F.array_sort(F.array_except("base", "own")))
+    rows = both.select("hub", "hub_component", "doc_id", "component", F.size("own").alias("n_shingles"), apart.alias("apart")).withColumn("distance", F.size("apart"))
+    # With a document that is not similar to the hub, any other shares more than this part of its differences.
+    least = F.floor(F.col("distance") * percent / (100 + percent))
+    # Similar documents differ in at most a fixed part of their size, and so do their distances.
+    first = F.least(F.col("distance"), F.floor(F.col("n_shingles") * (100 - percent) / percent) + 1)
+
+    def leading(table: DataFrame, count) -> DataFrame:
+        return table.select("hub", *_MEMBER, "distance", F.posexplode(F.slice("apart", F.lit(1), count.cast("int"))).alias("rank", "difference"))
+
+    seekers = leading(rows.where("component <> hub_component"), first)
+    partners = leading(rows, F.least(first, F.col("distance") - least))
+    partners = partners.select("hub", "difference", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, "distance", "rank")))
+    different = F.floor((100 - percent) * (F.col("n_shingles") + F.col("other_n_shingles")) / (100 + percent))
+    common = F.ceil((F.col("distance") + F.col("other_distance") - different) / 2)
+    near = (F.col("rank") <= F.col("distance") - common) & (F.col("other_rank") <= F.col("other_distance") - common)
+    return _plausible(_pairs(seekers.join(partners, ["hub", "difference"]).where(near), percent), sets, percent)
+
+
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): groups of documents linked by similar shingle sets.
 
@@ -230,9 +279,14 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
 
     # Then everything that has to be looked up and isn't joined up yet.
     found = labelled(members)
-    mixed = found.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    seekers = labelled(lookups).join(mixed.select("signature"), "signature")
+    hub = F.max_by(F.struct(F.col("doc_id").alias("hub"), F.col("component").alias("hub_component")), F.struct("degree", "doc_id"))
+    mixed = cut(found.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), hub.alias("hub"))
+                .where("low < high").select("signature", "n", "hub.*"))
+    seekers = labelled(lookups).join(mixed.where(F.col("n") <= CROWD).select("signature"), "signature")
     rest = _pairs(seekers.join(found.select("signature", *others), "signature"), percent)
+    looked_up = mixed.where(F.col("n") > CROWD).join(lookups.select("signature").distinct(), "signature", "left_semi")
+    crowd = found.join(looked_up, "signature").select("hub", "hub_component", *_MEMBER).distinct()
+    rest = rest.unionByName(_crowd_pairs(crowd, sets, percent)).distinct()
     groups = _joined(groups, rest.join(tried, ["a", "b"], "left_anti"), sets, percent)
 
     named = profiles.select("doc_id", *prints).join(leaders, prints, "left")
