@@ -268,6 +268,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
 
     # First the members of each signature are held against one of them: the best connected,
     # then one of a few others. That joins up near copies with pairs in proportion to their number.
+    # Parities rule out most of those that aren't similar before any set is moved.
     others = [F.col(c).alias(f"other_{c}") for c in _MEMBER]
     tried = None
     for order in (F.struct("degree", "doc_id"), F.xxhash64("doc_id", F.pmod("signature", F.lit(8)))):
@@ -275,7 +276,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
         centres = found.groupBy("signature").agg(F.max_by(F.struct(*others), order).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high"))
         stars = cut(_pairs(found.join(centres.where("low < high"), "signature").select(*_MEMBER, "centre.*"), percent))
         tried = stars if tried is None else tried.unionByName(stars)
-        groups = _joined(groups, stars, sets, percent)
+        groups = _joined(groups, _plausible(stars, sets, percent), sets, percent)
 
     # Then everything that has to be looked up and isn't joined up yet.
     found = labelled(members)
