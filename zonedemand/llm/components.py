@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonedemand.session import run_folder, shared_root
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark deletes the shuffle files of queries planned and run in here as soon as each ends.
+
+    By default they stay until the driver collects garbage, which in a job of many steps
+    fills the executors' disks. What a step returns is stored, so nothing needs them again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def cut(table: DataFrame) -> DataFrame:
     """The table with its lineage cut by a reliable checkpoint in the shared folder."""
     shared_root(table.sparkSession)
-    return table.checkpoint()
+    with _shuffles_freed(table.sparkSession):
+        return table.select("*").checkpoint()  # the selection is planned under the setting
 
 
 def written(table: DataFrame, name: str) -> DataFrame:
@@ -21,7 +41,8 @@ def written(table: DataFrame, name: str) -> DataFrame:
     They stay until the shared folder is cleared.
     """
     path = run_folder(table.sparkSession, name)
-    table.write.parquet(path)
+    with _shuffles_freed(table.sparkSession):
+        table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
