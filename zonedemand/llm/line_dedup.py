@@ -34,7 +34,7 @@ def _bands(line: Column) -> Column:
     """The smallest hashes of the shingles that begin at words."""
     padded = F.concat(line, F.lit(" " * SIGNATURE_SHINGLE))
     found = F.regexp_extract_all(padded, F.lit(f"(?s)(?<![^ ])(?=([^ ].{{{SIGNATURE_SHINGLE - 1}}}))"), F.lit(1))
-    return F.slice(F.array_sort(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x)))), 1, BANDS)
+    return F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x)))), 1, BANDS)
 
 
 def similar_lines(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -49,7 +49,8 @@ def similar_lines(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
     rows = lines(documents.select("doc_id", "text"))
     texts = rows.where("line_key is not null")
     # Equal lines count once from here on.
-    bands = written(texts.select("line_key", F.char_length("line").alias("length"), F.explode(_bands(F.col("line"))).alias("band")).distinct(), "line-bands")
+    # Every line here has a band, so the outer form loses nothing; it spares a filter that would compute all bands twice.
+    bands = written(texts.select("line_key", F.char_length("line").alias("length"), F.explode_outer(_bands(F.col("line"))).alias("band")).distinct(), "line-bands")
     centres = bands.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("line_key", "length")).alias("centre")).where("n > 1")
     near = F.least("length", "centre.length") * 100 >= F.greatest("length", "centre.length") * (percent - 5)
     pairs = cut(bands.join(centres, "band").where((F.col("centre.line_key") != F.col("line_key")) & near)
