@@ -223,6 +223,10 @@ def _crowd_pairs(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # Similar documents differ in at most a fixed part of their size, and so do their distances.
     first = F.least(F.col("distance"), F.floor(F.col("n_shingles") * (100 - percent) / percent) + 1)
 
+    # Stored, so that the sets moved to get here are off the disks before differences are matched.
+    rows = written(rows.withColumns({"apart": F.slice("apart", F.lit(1), first.cast("int")), "first": first, "least": least}), "differences")
+    first, least = F.col("first"), F.col("least")
+
     def leading(table: DataFrame, count) -> DataFrame:
         return table.select("hub", *_MEMBER, "distance", F.posexplode(F.slice("apart", F.lit(1), count.cast("int"))).alias("rank", "difference"))
 
@@ -232,7 +236,7 @@ def _crowd_pairs(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     different = F.floor((100 - percent) * (F.col("n_shingles") + F.col("other_n_shingles")) / (100 + percent))
     common = F.ceil((F.col("distance") + F.col("other_distance") - different) / 2)
     near = (F.col("rank") <= F.col("distance") - common) & (F.col("other_rank") <= F.col("other_distance") - common)
-    return _plausible(_pairs(seekers.join(partners, ["hub", "difference"]).where(near), percent), sets, percent)
+    return _plausible(cut(_pairs(seekers.join(partners, ["hub", "difference"]).where(near), percent)), sets, percent)
 
 
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -287,8 +291,8 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     rest = _pairs(seekers.join(found.select("signature", *others), "signature"), percent)
     looked_up = mixed.where(F.col("n") > CROWD).join(lookups.select("signature").distinct(), "signature", "left_semi")
     crowd = found.join(looked_up, "signature").select("hub", "hub_component", *_MEMBER).distinct()
-    rest = rest.unionByName(_crowd_pairs(crowd, sets, percent)).distinct()
-    groups = _joined(groups, rest.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    rest = cut(rest.unionByName(_crowd_pairs(crowd, sets, percent)).distinct().join(tried, ["a", "b"], "left_anti"))
+    groups = _joined(groups, rest, sets, percent)
 
     named = profiles.select("doc_id", *prints).join(leaders, prints, "left")
     named = named.join(groups.withColumnRenamed("node", "leader"), "leader", "left")
