@@ -224,6 +224,21 @@ def test_similar_lines_keep_one(spark):
     assert kept == {(0, 0), (0, 1), (2, 0), (2, 1), (4, 0)}
 
 
+def _line_components(spark, lines: list[str]) -> list[int]:
+    """For each line, the number of the first line in its component."""
+    found = line_dedup.similar_lines(spark.createDataFrame([(0, "\n".join(lines))], "doc_id long, text string")).orderBy("line_no").collect()
+    first = {}
+    return [first.setdefault(r["component_id"], r["line_no"]) for r in found]
+
+
+def test_similar_lines_without_spaces(spark):
+    pick = random.Random(4)
+    han = "".join(chr(pick.randrange(0x4E00, 0x9FA5)) for _ in range(100))
+    row = "\t".join(str(pick.randrange(10**6)) for _ in range(20))
+    lines = ["甲" + han, "乙" + han, "2024-01-05\t" + row, "2024-01-06\t" + row, "abcdefghijklmno", "abcdefghijklmnX", "stuvwxyz", "stuvwxyz!"]
+    assert _line_components(spark, lines) == [0, 0, 2, 2, 4, 4, 6, 6]
+
+
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")

@@ -1,10 +1,15 @@
 """Find lines that nearly repeat each other and keep one of each group.
 
-A line's signature holds the smallest hashes of character shingles that begin at its
-words; two lines are candidates when they share one of them, so each value is a band of
-its own, which finds nearly all similar pairs. Candidates are verified by the Jaccard
-similarity of all their character shingles, links are joined up by distributed
-union-find, and the earliest line of each component is kept.
+A line's signature holds the smallest hashes of its character shingles, taken at every
+position, so that it covers text of any script and separators. Two lines are candidates
+when they share one of them: each value is a band of its own. Candidates are verified by
+the Jaccard similarity of all their character shingles, links are joined up by
+distributed union-find, and the earliest line of each component is kept.
+
+Signatures are samples, so a pair close to the least similarity can be missed. They use
+longer shingles than the similarity does, as short ones are shared by most lines; long
+lines that mix very few characters in ever new order have equal sets of short shingles
+but few long ones in common, and can be missed too.
 """
 
 from __future__ import annotations
@@ -14,8 +19,11 @@ from pyspark.sql import functions as F
 
 from zonedemand.llm.components import connected_components, cut, written
 
-#: Characters of the shingles in signatures, and values of a signature.
-SIGNATURE_SHINGLE, BANDS = 16, 6
+#: Characters of the shingles in signatures, and of those added for lines with few different ones.
+LONG, SHORT = 16, 8
+
+#: Values of a signature from each length of shingles, and how many short ones make the similarity's own unnecessary.
+BANDS, ENOUGH = 8, 5
 
 
 def lines(documents: DataFrame) -> DataFrame:
@@ -24,17 +32,27 @@ def lines(documents: DataFrame) -> DataFrame:
     return cut_up.withColumn("line_key", F.when(F.trim("line") != "", F.xxhash64("line")))
 
 
-def _shingles(line: Column, size: int) -> Column:
-    """Every run of ``size`` characters; a shorter line is a single one."""
+def _runs(line: Column, size: int) -> Column:
+    """Every run of ``size`` characters, repeated ones too; a shorter line is a single one."""
     return F.when(F.char_length(line) < size, F.array(line)).otherwise(
-        F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1))))
+        F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)))
+
+
+def _shingles(line: Column, size: int) -> Column:
+    """The different runs of ``size`` characters."""
+    return F.array_distinct(_runs(line, size))
+
+
+def _bands(line: Column, shingle: int) -> Column:
+    """The smallest hashes of the line's shingles; short and repetitive lines add those of shorter ones."""
+    def least(size: int) -> Column:
+        return F.slice(F.sort_array(F.array_distinct(F.transform(_runs(line, size), lambda x: F.xxhash64(x)))), 1, BANDS)
 
+    def extended(hashes: Column, enough: int, more: Column) -> Column:
+        # An array of one, so that the hashes are computed once.
+        return F.transform(F.array(hashes), lambda x: F.when(F.size(x) < enough, F.concat(x, more)).otherwise(x))[0]
 
-def _bands(line: Column) -> Column:
-    """The smallest hashes of the shingles that begin at words."""
-    padded = F.concat(line, F.lit(" " * SIGNATURE_SHINGLE))
-    found = F.regexp_extract_all(padded, F.lit(f"(?s)(?<![^ ])(?=([^ ].{{{SIGNATURE_SHINGLE - 1}}}))"), F.lit(1))
-    return F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x)))), 1, BANDS)
+    return F.array_distinct(extended(least(LONG), BANDS, extended(least(SHORT), ENOUGH, least(shingle))))
 
 
 def similar_lines(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -50,7 +68,7 @@ def similar_lines(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
     texts = rows.where("line_key is not null")
     # Equal lines count once from here on.
     # Every line here has a band, so the outer form loses nothing; it spares a filter that would compute all bands twice.
-    bands = written(texts.select("line_key", F.char_length("line").alias("length"), F.explode_outer(_bands(F.col("line"))).alias("band")).distinct(), "line-bands")
+    bands = written(texts.select("line_key", F.char_length("line").alias("length"), F.explode_outer(_bands(F.col("line"), shingle)).alias("band")).distinct(), "line-bands")
     centres = bands.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("line_key", "length")).alias("centre")).where("n > 1")
     near = F.least("length", "centre.length") * 100 >= F.greatest("length", "centre.length") * (percent - 5)
     pairs = cut(bands.join(centres, "band").where((F.col("centre.line_key") != F.col("line_key")) & near)
