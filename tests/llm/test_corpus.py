@@ -239,6 +239,10 @@ def test_similar_lines_without_spaces(spark):
     assert _line_components(spark, lines) == [0, 0, 2, 2, 4, 4, 6, 6]
 
 
+def test_similar_lines_of_different_lengths(spark):
+    assert _line_components(spark, ["-" * 40, "-" * 80, "=-" * 9, "-" * 6, "=-" * 70, "-" * 12]) == [0, 0, 2, 0, 2, 0]
+
+
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")

@@ -55,6 +55,23 @@ def _bands(line: Column, shingle: int) -> Column:
     return F.array_distinct(extended(least(LONG), BANDS, extended(least(SHORT), ENOUGH, least(shingle))))
 
 
+def _pairs(both: DataFrame, percent: int) -> DataFrame:
+    """Distinct (a, b) from rows that hold two lines, if their numbers of shingles allow a link."""
+    sizes = [F.col("size"), F.col("other_size")]
+    return (both.where((F.col("line_key") != F.col("other_line_key")) & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent))
+            .select(F.least("line_key", "other_line_key").alias("a"), F.greatest("line_key", "other_line_key").alias("b")).distinct())
+
+
+def _links(pairs: DataFrame, needed: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose sets of shingles are similar enough."""
+    both = (pairs.join(needed.select(F.col("line_key").alias("a"), F.col("line").alias("x")), "a")
+            .join(needed.select(F.col("line_key").alias("b"), F.col("line").alias("y")), "b"))
+    # The sets are made after the joins, which move short lines instead, and once for each pair.
+    sets = F.array(F.struct(_shingles(F.col("x"), shingle).alias("x"), _shingles(F.col("y"), shingle).alias("y")))
+    alike = F.exists(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) * (100 + percent) >= percent * (F.size(s["x"]) + F.size(s["y"])))
+    return both.where(alike).select("a", "b")
+
+
 def similar_lines(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, line_no, component_id, kept): groups of lines that are equal or nearly so.
 
@@ -68,20 +85,14 @@ def similar_lines(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
     texts = rows.where("line_key is not null")
     # Equal lines count once from here on.
     # Every line here has a band, so the outer form loses nothing; it spares a filter that would compute all bands twice.
-    bands = written(texts.select("line_key", F.char_length("line").alias("length"), F.explode_outer(_bands(F.col("line"), shingle)).alias("band")).distinct(), "line-bands")
-    centres = bands.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("line_key", "length")).alias("centre")).where("n > 1")
-    near = F.least("length", "centre.length") * 100 >= F.greatest("length", "centre.length") * (percent - 5)
-    pairs = cut(bands.join(centres, "band").where((F.col("centre.line_key") != F.col("line_key")) & near)
-                .select(F.col("centre.line_key").alias("a"), F.col("line_key").alias("b")).distinct())
-    ends = pairs.select(F.col("a").alias("line_key")).unionByName(pairs.select(F.col("b").alias("line_key"))).distinct()
-    needed = cut(texts.join(ends, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line")))
-    both = (pairs.join(needed.select(F.col("line_key").alias("a"), F.col("line").alias("x")), "a")
-            .join(needed.select(F.col("line_key").alias("b"), F.col("line").alias("y")), "b"))
-    # The sets are made after the joins, which move short lines instead, and once for each pair.
-    sets = F.array(F.struct(_shingles(F.col("x"), shingle).alias("x"), _shingles(F.col("y"), shingle).alias("y")))
-    alike = F.exists(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) * (100 + percent) >= percent * (F.size(s["x"]) + F.size(s["y"])))
-    links = both.where(alike).select("a", "b")
-    groups = connected_components(links).withColumnRenamed("node", "line_key")
+    bands = written(texts.select("line_key", F.explode_outer(_bands(F.col("line"), shingle)).alias("band")).distinct(), "line-bands")
+    bands = cut(bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").select("line_key", "band"))
+    needed = written(texts.join(bands.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line"))
+                     .withColumn("size", F.size(_shingles(F.col("line"), shingle))), "lines")
+    members = bands.join(needed.select("line_key", "size"), "line_key")
+    centres = members.groupBy("band").agg(F.min(F.struct("line_key", "size")).alias("centre"))
+    pairs = members.join(centres, "band").select("line_key", "size", F.col("centre.line_key").alias("other_line_key"), F.col("centre.size").alias("other_size"))
+    groups = connected_components(_links(_pairs(pairs, percent), needed, shingle, percent)).withColumnRenamed("node", "line_key")
 
     named = rows.select("doc_id", "line_no", "line_key").join(groups, "line_key", "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_key").alias("component_id"))
