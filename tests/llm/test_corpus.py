@@ -243,6 +243,23 @@ def test_similar_lines_of_different_lengths(spark):
     assert _line_components(spark, ["-" * 40, "-" * 80, "=-" * 9, "-" * 6, "=-" * 70, "-" * 12]) == [0, 0, 2, 0, 2, 0]
 
 
+@pytest.mark.parametrize("crowd", [4, line_dedup.CROWD])
+def test_similar_lines_equal_all_pairs_among_unrelated_ones(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
+    pick = random.Random(6)
+    word = lambda: "".join(pick.choices("abcdefghijklmnop", k=pick.randint(2, 8)))
+    # Phrases that many unrelated lines share, so that most bands of near copies hold others too.
+    phrases = [" ".join(word() for _ in range(5)) for _ in range(12)]
+    lines = [" ".join(pick.choice(phrases) if pick.random() < 0.8 else word() for _ in range(6)) for _ in range(250)]
+    for line in lines[:60]:
+        at = pick.randrange(len(line))
+        lines.append(line[:at] + "#" + line[at + 1:])
+    sets = [{x[k:k + 5] for k in range(len(x) - 4)} for x in lines]
+    linked = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if len(sets[a] & sets[b]) * 5 >= 4 * len(sets[a] | sets[b])]
+    label = _components(range(len(lines)), linked)
+    assert _line_components(spark, lines) == [label[k] for k in range(len(lines))]
+
+
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")

@@ -6,6 +6,11 @@ when they share one of them: each value is a band of its own. Candidates are ver
 the Jaccard similarity of all their character shingles, links are joined up by
 distributed union-find, and the earliest line of each component is kept.
 
+The lines of a band are first held against one of them, which joins up large groups of
+near copies with few pairs, and then against each other where they are not joined up yet.
+In crowded bands, only lines that share one of their rarest shingles there are compared.
+That loses no link: similar sets can't differ in all of these.
+
 Signatures are samples, so a pair close to the least similarity can be missed. They use
 longer shingles than the similarity does, as short ones are shared by most lines; long
 lines that mix very few characters in ever new order have equal sets of short shingles
@@ -14,8 +19,11 @@ but few long ones in common, and can be missed too.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from zonedemand.llm.components import connected_components, cut, written
 
@@ -25,6 +33,11 @@ LONG, SHORT = 16, 8
 #: Values of a signature from each length of shingles, and how many short ones make the similarity's own unnecessary.
 BANDS, ENOUGH = 8, 5
 
+#: Most lines of a band and size class that are all compared with each other.
+CROWD = 32
+
+_MEMBER = ("line_key", "size", "component")
+
 
 def lines(documents: DataFrame) -> DataFrame:
     """(doc_id, line_no, line, line_key): every line of every text, numbered from 0; a null text has none."""
@@ -55,6 +68,28 @@ def _bands(line: Column, shingle: int) -> Column:
     return F.array_distinct(extended(least(LONG), BANDS, extended(least(SHORT), ENOUGH, least(shingle))))
 
 
+def _classes(size: Column, percent: int) -> Column:
+    """The size class of a set and the next one; any two sets that can be linked have one in common."""
+    own = F.floor(F.log(size) / (math.log(100 / percent) + 1e-9))
+    return F.array(own, own + 1)
+
+
+def _rare_shingles(members: DataFrame, needed: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(band, line_key, size, component, part): the shingles of each line that are rarest in its band.
+
+    Similar sets share at least ``percent`` in a hundred of either one, so they share one
+    of the first shingles, in any fixed order, that exceed the rest.
+    """
+    lines = needed.join(members.select("line_key").distinct(), "line_key", "left_semi")
+    hashes = cut(lines.select("line_key", F.transform(_shingles(F.col("line"), shingle), lambda x: F.xxhash64(x)).alias("parts")))
+    parts = members.join(hashes, "line_key").select("band", *_MEMBER, F.explode("parts").alias("part"))
+    counts = parts.groupBy("band", "part").agg(F.count("*").alias("held"))
+    rank = F.row_number().over(Window.partitionBy("band", "line_key").orderBy("held", "part"))
+    first = F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-9) + 1
+    ranked = parts.join(counts, ["band", "part"]).withColumn("rank", rank)
+    return cut(ranked.where((F.col("rank") <= first) & (F.col("held") > 1)).select("band", *_MEMBER, "part"))
+
+
 def _pairs(both: DataFrame, percent: int) -> DataFrame:
     """Distinct (a, b) from rows that hold two lines, if their numbers of shingles allow a link."""
     sizes = [F.col("size"), F.col("other_size")]
@@ -89,10 +124,26 @@ def similar_lines(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
     bands = cut(bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").select("line_key", "band"))
     needed = written(texts.join(bands.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line"))
                      .withColumn("size", F.size(_shingles(F.col("line"), shingle))), "lines")
-    members = bands.join(needed.select("line_key", "size"), "line_key")
+    members = cut(bands.join(needed.select("line_key", "size"), "line_key").select(
+        "line_key", "size", F.explode(_classes(F.col("size"), percent)).alias("class"), "band")
+        .select("line_key", "size", F.xxhash64("band", "class").alias("band")))
+    others = [F.col(c).alias(f"other_{c}") for c in _MEMBER]
+
     centres = members.groupBy("band").agg(F.min(F.struct("line_key", "size")).alias("centre"))
-    pairs = members.join(centres, "band").select("line_key", "size", F.col("centre.line_key").alias("other_line_key"), F.col("centre.size").alias("other_size"))
-    groups = connected_components(_links(_pairs(pairs, percent), needed, shingle, percent)).withColumnRenamed("node", "line_key")
+    stars = members.join(centres, "band").select("line_key", "size", F.col("centre.line_key").alias("other_line_key"), F.col("centre.size").alias("other_size"))
+    groups = cut(connected_components(_links(_pairs(stars, percent), needed, shingle, percent)).withColumnRenamed("node", "line_key"))
+
+    found = members.join(groups, "line_key", "left").withColumn("component", F.coalesce("component", "line_key"))
+    mixed = found.groupBy("band").agg(F.count("*").alias("n"), F.min("line_key").alias("centre"), F.min("component").alias("low"), F.max("component").alias("high"))
+    # All pairs with the centre have been compared.
+    rest = cut(found.join(mixed.where("low < high and n > 2"), "band").where("line_key <> centre").select("band", "n", *_MEMBER))
+    few = rest.where(F.col("n") <= CROWD)
+    pairs = few.join(few.select("band", *others), "band").where("line_key < other_line_key and component <> other_component")
+    crowd = _rare_shingles(rest.where(F.col("n") > CROWD), needed, shingle, percent)
+    crowd_pairs = crowd.join(crowd.select("band", "part", *others), ["band", "part"]).where("line_key < other_line_key and component <> other_component")
+    more = cut(_links(cut(_pairs(pairs, percent).unionByName(_pairs(crowd_pairs, percent)).distinct()), needed, shingle, percent))
+    if not more.isEmpty():
+        groups = connected_components(more.unionByName(groups.select(F.col("line_key").alias("a"), F.col("component").alias("b")))).withColumnRenamed("node", "line_key")
 
     named = rows.select("doc_id", "line_no", "line_key").join(groups, "line_key", "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_key").alias("component_id"))
