@@ -1,11 +1,11 @@
 """Remove byte strings that occur more than once in a corpus.
 
 This follows suffix sorting by bucket-pointer refinement, without a suffix array of the
-whole corpus. Every suffix gets a bucket by its first q bytes. A bucket of q-grams is
-refined by the buckets of the suffixes that begin q bytes later, which tells strings of
-2q bytes apart; the new identifiers serve the next refinement in the same way, until
-strings are ``length`` bytes long. Identifiers are hashes of content, so tasks agree on
-them without numbering. Three things keep the number of shuffled suffixes small:
+whole corpus, and with a single refinement. Every suffix gets a bucket by a hash of its
+first ``length / 2`` bytes. It is refined once, by the bucket of the suffix that begins
+that many bytes later, which tells strings of ``length`` bytes apart. Identifiers are
+hashes of content, so tasks agree on them without numbering. Three things keep the number
+of shuffled suffixes small:
 
 * A string is represented by the smallest bucket inside it; equal strings have equal ones.
 * Suffixes whose bucket has no other member are not refined.
