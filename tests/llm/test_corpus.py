@@ -179,7 +179,9 @@ def test_mix_emits_copies(documents):
     assert {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == {k: v for k, v in plan.items() if v}
 
 
-def test_similar_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [40, embedding_dedup.BLOCK])
+def test_similar_vectors_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
     pick = np.random.default_rng(3)
     centres = pick.normal(size=(12, 8))
     vectors = [(centres[k % 12] + pick.normal(size=8) * 0.15).tolist() for k in range(300)]
@@ -192,6 +194,12 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert {r[0]: tuple(r[1:]) for r in embedding_dedup.similar_vectors(table).collect()} == want
 
 
+def test_similar_vectors_of_many_lengths(spark):
+    rows = spark.range(2_400).select(F.col("id").alias("vec_id"), F.expr("transform(sequence(0, id div 2), x -> if(x = 0, 1 + id % 2, 1D))").alias("embedding"))
+    found = {r["vec_id"]: r["component_id"] for r in embedding_dedup.similar_vectors(rows).where("vec_id >= 40").collect()}
+    assert found == {k: k - k % 2 for k in range(40, 2_400)}
+
+
 def test_secrets_equal_single_expressions(spark):
     # Credentials made up for this test.
     parts = ["password: secret: abcdefgh", "API_KEY='Zm9vYmFy+/12='", "token=x", "AKIA" + "Q7" * 9, "AKIAX", "é" * 5, "0123456789abcdef" * 3, "plain words", "\n", "ghp_" + "a1" * 20]

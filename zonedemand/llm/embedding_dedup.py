@@ -105,8 +105,12 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     # Equal vectors are compared once.
     groups = cut(named.where("key_a is not null and vec_id is not null").groupBy("key_a", "key_b").agg(
         F.min("vec_id").alias("leader"), F.count("*").alias("n"), F.first("embedding").alias("embedding")))
-    found = []
-    for (length,) in groups.select(F.size("embedding")).distinct().limit(1_000).collect():
+    lengths = cut(groups.groupBy(F.size("embedding").alias("one")).agg(F.count("*").alias("vectors")))
+    # Lengths that fill no more than a block need no cells and are compared together, however many there are.
+    small = groups.withColumn("one", F.size("embedding")).join(lengths.where(F.col("vectors") <= BLOCK), "one").select(
+        F.col("leader").cast("long").alias("vec_id"), "n", "embedding", "one", F.col("one").alias("other"), F.lit(0).alias("side"))
+    found = [small.groupBy("one", "other").applyInPandas(lambda frame: _compare(frame, cosine), "vec_id long, links long, least long")]
+    for (length,) in lengths.where(F.col("vectors") > BLOCK).select("one").collect():
         vectors = groups.where(F.size("embedding") == length).select(F.col("leader").cast("long").alias("vec_id"), "n", "embedding")
         count = min(MOST_PIVOTS, vectors.count() // PER_PIVOT + 1)
         pivots = _unit(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).toPandas()["embedding"])
@@ -123,8 +127,6 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
         found.append(pairs.groupBy("cell", "one", "other").applyInPandas(
             lambda frame: _compare(frame, cosine), "vec_id long, links long, least long"))
     named = named.join(groups.drop("embedding"), ["key_a", "key_b"], "left")
-    if not found:
-        return named.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
     links = found[0]
     for more in found[1:]:
         links = links.unionByName(more)
