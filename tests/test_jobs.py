@@ -207,6 +207,21 @@ def test_logistic_learns_a_planted_signal_and_exports_exactly(spark):
     assert forest.metrics["accuracy"] > 0.95
 
 
+def test_exported_model_can_be_selected_for_scoring(spark, scratch):
+    from zonedemand.operators import scoring
+    from zonedemand.sources.tables import read_table
+
+    cells = spark.range(0, 400).select(
+        (F.col("id") % 20 + 1).cast("int").alias("PULocationID"), (F.col("id") % 24).cast("int").alias("hour"),
+        (F.col("id") % 7 + 1).cast("int").alias("day_of_week"), (F.col("id") % 12 + 1).cast("int").alias("month"),
+        F.lit(0).alias("is_weekend"), (F.col("id") % 24 >= 12).cast("double").alias("label"))
+    model = training.fit(cells, "logistic_regression")
+    run = training.TrainingRun("logistic_regression", model, {"f1": 1.0}, 400, 400, 0)
+    training.export_linear_model(spark, run, f"{scratch}/model.json")
+    found = scoring.latest_usable_model(read_table(spark, f"{scratch}/model.json"))
+    assert found.model_id and (found.intercept, list(found.coefficients)) == training.linear_terms(model)
+
+
 def test_stream_batch_without_kept_records_writes_nothing(spark, scratch):
     import os
 
