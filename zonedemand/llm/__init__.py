@@ -12,6 +12,9 @@ Each module holds one operation as a function from DataFrame to DataFrame:
 * ``repeated_bytes``     - byte strings that occur more than once in a corpus.
 * ``sharding``           - cut a corpus into shards of near equal size.
 * ``repeated_passages``  - word passages that occurred earlier in a corpus.
+* ``neighbour_graph``    - approximate nearest neighbours of vectors.
+* ``merkle``             - a hash tree over a dataset, and audits against it.
+* ``importance_sampling`` - draw documents that resemble a target corpus.
 
 ``queries`` applies them to a folder of tables with production parameters.
 """

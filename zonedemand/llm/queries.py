@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonedemand.llm import (decontamination, embedding_dedup, language_id, line_dedup, mixing, ngram_join, repeated_bytes,
-                            repeated_passages, secret_scan, sharding)
+from zonedemand.llm import (decontamination, embedding_dedup, importance_sampling, language_id, line_dedup, mixing, neighbour_graph,
+                            ngram_join, repeated_bytes, repeated_passages, secret_scan, sharding)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,14 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of lines whose sets of five characters are at least 80% alike, and which line of each stays."""
     return line_dedup.similar_lines(_read(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and the 5% that are drawn for it."""
+    return importance_sampling.ranked_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors nearest to each one whose id is divisible by 50, among all others."""
+    embeddings = _read(spark, tables_dir, "embeddings")
+    return neighbour_graph.nearest_vectors(embeddings, embeddings.where("vec_id % 50 = 0"))
