@@ -209,7 +209,7 @@ def test_logistic_learns_a_planted_signal_and_exports_exactly(spark):
 
 def test_exported_model_can_be_selected_for_scoring(spark, scratch):
     from zonedemand.operators import scoring
-    from zonedemand.sources.tables import read_table
+    from zonedemand.sources.models import read_models, save_model
 
     cells = spark.range(0, 400).select(
         (F.col("id") % 20 + 1).cast("int").alias("PULocationID"), (F.col("id") % 24).cast("int").alias("hour"),
@@ -217,31 +217,31 @@ def test_exported_model_can_be_selected_for_scoring(spark, scratch):
         F.lit(0).alias("is_weekend"), (F.col("id") % 24 >= 12).cast("double").alias("label"))
     model = training.fit(cells, "logistic_regression")
     run = training.TrainingRun("logistic_regression", model, {"f1": 1.0}, 400, 400, 0)
-    training.export_linear_model(spark, run, f"{scratch}/model.json")
-    found = scoring.latest_usable_model(read_table(spark, f"{scratch}/model.json"))
-    assert found.model_id and (found.intercept, list(found.coefficients)) == training.linear_terms(model)
+    older = save_model(spark, {**run.linear_document(), "intercept": 9.0}, f"{scratch}/models")
+    newer = save_model(spark, run.linear_document(), f"{scratch}/models")
+    models = read_models(spark, f"{scratch}/models")
+    found = scoring.latest_usable_model(models)
+    assert older < newer == found.model_id and (found.intercept, list(found.coefficients)) == training.linear_terms(model)
+    assert scoring.load_model(models, older).intercept == 9.0
+    assert scoring.model_summary(models).where("scorable and f1 = 1").count() == 2
 
 
 def test_stream_batch_without_kept_records_writes_nothing(spark, scratch):
     import os
 
     from zonedemand.streaming import jobs as stream_jobs
-    from zonedemand.streaming.topic import RECORD_SCHEMA
+    from zonedemand.streaming.topic import RECORD_SCHEMA, publish_records
 
     # made-up topic records: the first fetch holds only records decoding rejects
     good = {"event_id": 1, "tpep_pickup_datetime": "2025-03-02T07:15:00", "PULocationID": 7,
             "trip_distance": 1.5, "fare_amount": 8.0}
     fetches = [[(0, 0, None), (1, 0, "not json")], [(2, 0, json.dumps(good))]]
-    topic, seen = f"{scratch}/topic", set()
-    for i, rows in enumerate(fetches):
+    topic = f"{scratch}/topic"
+    for rows in fetches:
         df = spark.createDataFrame(rows, "msg_offset long, msg_partition int, v string").select(
             "msg_offset", "msg_partition", F.lit(b"7").alias("key"), F.encode("v", "UTF-8").alias("value"),
             F.lit(dt.datetime(2025, 7, 1)).cast("timestamp_ntz").alias("published_at"))
-        df.coalesce(1).write.mode("append").parquet(topic)
-        # one file per fetch, consumed in modification-time order
-        for name in {n for n in os.listdir(topic) if n.endswith(".parquet")} - seen:
-            os.utime(os.path.join(topic, name), (1_000_000_000 + i * 10, 1_000_000_000 + i * 10))
-            seen.add(name)
+        publish_records(df, topic)
     assert spark.read.schema(RECORD_SCHEMA).parquet(topic).count() == 3
     out, ckpt = f"{scratch}/cells", f"{scratch}/ckpt"
     query = stream_jobs.start_cell_counts(spark, topic, out, ckpt, max_records_per_trigger=None,

@@ -3,6 +3,7 @@
 from zonedemand.functions.calendar import (
     calendar_columns,
     epoch_micros,
+    hour_start,
     iso_to_sunday_first,
     pickup_timestamp,
     sunday_first_to_iso,
@@ -23,6 +24,7 @@ __all__ = [
     "calendar_columns",
     "epoch_micros",
     "exact_total",
+    "hour_start",
     "iso_to_sunday_first",
     "mean_from_parts",
     "merged_total",

@@ -46,6 +46,11 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
     }
 
 
+def hour_start(ts: Column) -> Column:
+    """The start of a wall clock's hour, with its date; no time zone is involved."""
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))
+
+
 def weekend_flag(day_of_week: Column) -> Column:
     """1 for Sunday (1) and Saturday (7), else 0; null stays null."""
     return day_of_week.isin(1, 7).cast("int")

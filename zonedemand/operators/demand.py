@@ -249,3 +249,15 @@ def approx_trip_quantiles(trips: DataFrame, cols: TripColumns = TAXI, accuracy:
         F.col("fare_q")[0].alias("fare_p50"), F.col("fare_q")[1].alias("fare_p90"),
         F.col("dist_q")[0].alias("distance_p50"), F.col("dist_q")[1].alias("distance_p90"),
     )
+
+
+def reconcile_cells(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """Every cell of either side with both counts and mean fares, and whether they agree.
+
+    A cell that one side lacks counts 0 there and has no fare. Two missing fares agree.
+    """
+    sides = [side.select(*CELL, F.col("ride_count").alias(f"{name}_trips"), F.col("avg_fare_amount").alias(f"{name}_fare"))
+             for name, side in (("batch", batch), ("stream", stream))]
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("batch_trips", "stream_trips")]
+    return sides[0].join(sides[1], list(CELL), "full").select(*CELL, *counts, "batch_fare", "stream_fare").withColumn(
+        "agrees", (F.col("batch_trips") == F.col("stream_trips")) & F.col("batch_fare").eqNullSafe(F.col("stream_fare")))

@@ -62,14 +62,17 @@ def parse_events(messages: DataFrame, iso_weekdays: bool = True, keep: tuple[str
     Hour and month are the sent values, else derived from the pickup; a sent weekday in
     ISO numbering is converted to Sunday = 1, else derived. NaN numbers read as null.
     """
-    text = _text(F.col("value"))
+    # Some producers write bare NaN and Infinity, which JSON doesn't have; they read as null.
+    text = F.regexp_replace(_text(F.col("value")), r"([:\[,]\s*)-?(NaN|Infinity)(\s*[,}\]])", "$1null$3")
     # Naming the (default) parse mode keeps one whole-record parse: without options the
     # optimizer splits from_json into a separate parse per extracted field.
-    ev = F.from_json(text, EVENT_SCHEMA, {"mode": "PERMISSIVE"})
-    # Bare NaN / Infinity numbers are read as null by from_json; blank them out for the
-    # strict object test, which would otherwise reject the whole record.
-    strict = F.regexp_replace(text, r"([:\[,]\s*)-?(NaN|Infinity)(\s*[,}\]])", "$1null$3")
-    is_object = F.json_object_keys(strict).isNotNull() & F.is_valid_utf8(F.col("value").cast("string"))
+    ev = F.from_json(text, EVENT_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    # Spark's parsers stop at the end of the first value. Only text that is one whole value fits
+    # both into a list and into an object.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
+    is_object = (text.rlike(r"^\s*\{") & F.coalesce(alone, F.lit(False)) & F.coalesce(whole, F.lit(False))
+                 & F.is_valid_utf8(F.col("value").cast("string")))
     ts = pickup_timestamp(ev["tpep_pickup_datetime"], StringType())
     derived = calendar_columns(ts)
     sent_dow = ev["day_of_week"]
@@ -102,6 +105,12 @@ def decode_trip_messages(messages: DataFrame, iso_weekdays: bool = True) -> Data
     return parse_events(messages, iso_weekdays).where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
+def kept_events(messages: DataFrame, iso_weekdays: bool = True) -> DataFrame:
+    """As :func:`decode_trip_messages`, with the time at which each record was published."""
+    parsed = parse_events(messages, iso_weekdays, ("msg_partition", "msg_offset", "published_at"))
+    return parsed.where(F.col("reason").isNull()).select(*DECODED_COLUMNS, "published_at")
+
+
 def message_quarantine(messages: DataFrame, iso_weekdays: bool = True) -> DataFrame:
     """Messages that decoding rejects, with the reason and the raw text."""
     return parse_events(messages, iso_weekdays).where(F.col("reason").isNotNull()).select(
@@ -116,12 +125,12 @@ def repeated_messages(messages: DataFrame) -> DataFrame:
     """
     digest = F.sha2(F.col("value"), 256)
     return (
-        messages.select(_text(F.col("key")).alias("zone_key"), digest.alias("value_sha256"), "published_at")
-        .groupBy("zone_key", "value_sha256")
+        messages.select("key", digest.alias("value_sha256"), "published_at")
+        .groupBy("key", "value_sha256")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("published_at").alias("first_published"),
              F.max("published_at").alias("last_published"))
         .where(F.col("copies") >= 2)
-        .select("zone_key", "copies", "first_published", "last_published", "value_sha256")
+        .select(_text(F.col("key")).alias("zone_key"), "copies", "first_published", "last_published", "value_sha256")
     )
 
 
@@ -146,23 +155,27 @@ def dense_ids(df: DataFrame, name: str = "event_id", start: int = 1) -> DataFram
 
 
 def first_n_in_file_order(df: DataFrame, n: int = 1000, name: str = "event_id") -> DataFrame:
-    """The first ``n`` rows in file order, numbered from 1.
+    """The first ``n`` rows of a file scan, of any format, numbered from 1.
 
-    File order is (file path, row index within the file), read from the scan's
-    metadata; ``orderBy(...).limit(n)`` plans as a top-k, and only the ``n`` kept rows
-    are numbered.
+    File order is (file path, block within the file, row within the block). Blocks are
+    counted first, and each row's number is its block's offset plus its place in the
+    block; so no rows are sorted, and blocks after the ``n``-th row are dropped by the join.
     """
-    ordered = df.select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    top = ordered.orderBy("_file", "_row").limit(n)
-    w = Window.orderBy("_file", "_row")
-    return top.withColumn(name, F.row_number().over(w).cast("long")).drop("_file", "_row")
+    rows = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_at"))
+    blocks = rows.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    needed = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).where(F.col("_before") < n)
+    numbered = rows.join(needed, ["_file", "_block"]).withColumn(name, F.col("_before") + F.col("_at") - F.col("_first") + 1)
+    return numbered.where(F.col(name) <= n).drop("_file", "_block", "_at", "_first", "_rows", "_before")
 
 
 def encode_trip_events(trips: DataFrame, cols: TripColumns = TAXI, ingested_at: Column | None = None,
-                       iso_weekdays: bool = True, id_col: str = "event_id") -> DataFrame:
+                       iso_weekdays: bool = True, id_col: str = "event_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed JSON trip events: ``key`` is the zone text ('0' when null), ``value`` the event.
 
+    The columns named in ``keep`` stay beside them.
+
     Every field is written, nulls as null. Zones default to 0 and measures to 0 when
     null or NaN; hour, month and weekday (ISO numbering on the wire by default) are null
     when the pickup is. ``ingested_at`` defaults to the current UTC time with a 'Z'.
@@ -193,6 +206,7 @@ def encode_trip_events(trips: DataFrame, cols: TripColumns = TAXI, ingested_at:
         ingested_at.alias("ingested_at"),
     )
     return trips.select(
+        *keep,
         F.encode(zone.cast("string"), "UTF-8").alias("key"),
         F.encode(F.to_json(event, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
     )

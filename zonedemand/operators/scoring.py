@@ -215,6 +215,14 @@ def score_requests(requests: DataFrame, model: LinearModel | None, advice: dict[
     ).select(*cols)
 
 
+def plain_answers(requests: DataFrame, model: LinearModel | None) -> DataFrame:
+    """Per accepted request: the unrounded probability, the model's threshold and the class."""
+    threshold = F.lit(None if model is None else model.cut).cast("double")
+    return linear_probability(requests, model).select(
+        "request_id", F.col("probability").alias("probability_high"), threshold.alias("threshold"),
+        F.when(F.col("probability") >= threshold, F.lit("HIGH")).otherwise(F.lit("LOW")).alias("demand"))
+
+
 def score_with_model_id(requests: DataFrame, model: LinearModel | None) -> DataFrame:
     """As :func:`score_requests`, naming the model that answered."""
     scored = score_requests(requests, model)

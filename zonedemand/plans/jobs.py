@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonedemand.operators import demand, messages, scoring, training
+from zonedemand.sources.models import read_models, save_model
 from zonedemand.sources.tables import read_table, write_append, write_overwrite
+from zonedemand.streaming.jobs import rollup_cells, start_cell_counts
+from zonedemand.streaming.topic import RECORD_SCHEMA, last_offsets, publish_records, with_offsets
 
 log = logging.getLogger("zonedemand.jobs")
 
@@ -59,6 +63,7 @@ class RetrainReport:
     model_path: str | None
     metrics_path: str | None
     logged: bool
+    model_id: int | None = None
 
 
 def retrain_job(spark: SparkSession, input_path: str, input_format: str | None, model_type: str,
@@ -66,11 +71,12 @@ def retrain_job(spark: SparkSession, input_path: str, input_format: str | None,
                 runs_table: str | None = None, run_name: str = "demand-retrain") -> RetrainReport:
     """Read trips, build labelled cells, fit and evaluate, export, and log the run.
 
-    The training cells are cached through fit and evaluation. A logistic model is
-    exported as a JSON document (features, coefficients, intercept, threshold, metrics,
-    training rows); a forest is saved as an MLlib pipeline under ``model_output``. The
-    metrics go to ``metrics_output`` as JSON. The run is appended to ``runs_table``;
-    a failure there is logged and does not fail the job.
+    The training cells are cached through fit and evaluation. ``model_output`` is a store
+    that keeps every export: a logistic model is added as a JSON document (features,
+    coefficients, intercept, threshold, metrics, training rows), a forest as an MLlib
+    pipeline in a new folder beside the documents. The metrics go to ``metrics_output`` as
+    JSON. The run is appended to ``runs_table``; a failure there is logged and does not
+    fail the job.
     """
     trips = read_table(spark, input_path, input_format)
     cells = demand.training_table(trips).persist(StorageLevel.MEMORY_AND_DISK)
@@ -79,11 +85,13 @@ def retrain_job(spark: SparkSession, input_path: str, input_format: str | None,
     finally:
         cells.unpersist()
     log.info("label distribution: %s", run.label_counts)
+    model_id, model_path = None, model_output
     if model_output:
         if model_type == "logistic_regression":
-            training.export_linear_model(spark, run, model_output)
+            model_id = save_model(spark, run.linear_document(), model_output)
         else:
-            run.model.write().overwrite().save(model_output)
+            model_path = f"{model_output.rstrip('/')}/_{model_type}-{uuid.uuid4().hex[:12]}"
+            run.model.save(model_path)
     if metrics_output:
         doc = {"model_type": model_type, "metrics": run.metrics, "training_rows": run.training_rows,
                "train_rows": run.train_rows, "test_rows": run.test_rows}
@@ -92,43 +100,80 @@ def retrain_job(spark: SparkSession, input_path: str, input_format: str | None,
     logged = False
     if runs_table:
         try:
-            write_append(training.run_log_rows(spark, run, model_output, run_name), runs_table)
+            write_append(training.run_log_rows(spark, run, model_path, run_name), runs_table)
             logged = True
         except Exception as exc:  # the run record is best effort
             log.warning("could not log the training run: %s", exc)
     return RetrainReport(model_type, run.metrics, run.label_counts, run.training_rows, run.train_rows,
-                         run.test_rows, model_output, metrics_output, logged)
+                         run.test_rows, model_path, metrics_output, logged, model_id)
+
+
+def retrain_and_score_job(spark: SparkSession, input_path: str, requests: DataFrame, store: str, answers_output: str,
+                          rejected_output: str, metrics_output: str | None = None, runs_table: str | None = None,
+                          input_format: str | None = None) -> RetrainReport:
+    """Nightly loop from training to serving: retrain, export, load the export, answer all demand questions.
+
+    Answers come from the stored document, not from the fitted model, so they show what any
+    later scoring job gets from the store. They are written unrounded; rejected questions
+    go to their own table with their reasons.
+    """
+    report = retrain_job(spark, input_path, input_format, "logistic_regression", store, metrics_output, runs_table)
+    model = scoring.load_model(read_models(spark, store), report.model_id)
+    write_overwrite(scoring.plain_answers(requests, model), answers_output)
+    write_overwrite(scoring.rejected_requests(requests).drop("accepted"), rejected_output)
+    return report
 
 
 def publish_job(spark: SparkSession, input_path: str, topic: str, limit: int | None = None,
                 input_format: str | None = None, bootstrap: str | None = None,
-                topic_root: str | None = None, iso_weekdays: bool = True) -> DataFrame:
+                topic_root: str | None = None, iso_weekdays: bool = True, partitions: int = 6,
+                records_per_file: int = 100_000) -> DataFrame:
     """Encode trips as keyed JSON events and write them to the trip topic.
 
     With ``bootstrap`` the messages go to Kafka (the connector must be on the
-    classpath); otherwise they are appended as Parquet ``(key, value)`` files under
-    ``topic_root/topic``, a file topic the streaming jobs can read. Returns the
-    messages as written.
+    classpath). Otherwise they are appended to the folder ``topic_root/topic``, where each
+    record gets a partition by its key, the next offset there and a publish time, so the
+    streaming jobs can read it; a job that reads at most N records per micro-batch needs
+    ``records_per_file`` of N or less. Returns the messages as written.
     """
     trips = read_table(spark, input_path, input_format)
-    events = publish_events(trips, limit, iso_weekdays)
     if bootstrap:
+        events = publish_events(trips, limit, iso_weekdays)
         events.write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save()
         return events
     if not topic_root:
         raise ValueError("either bootstrap servers or a topic folder is needed")
     path = f"{topic_root.rstrip('/')}/{topic}"
-    write_append(events, path)
-    return spark.read.parquet(path)
+    events = publish_events(trips, limit, iso_weekdays, keep=("event_id",))
+    publish_records(with_offsets(events, partitions, last_offsets(spark, path)), path, records_per_file)
+    return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def publish_events(trips: DataFrame, limit: int | None = None, iso_weekdays: bool = True) -> DataFrame:
+def publish_events(trips: DataFrame, limit: int | None = None, iso_weekdays: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyed JSON events for trips: all rows numbered 1..n, or the first ``limit`` in file order."""
     if limit is not None:
         numbered = messages.first_n_in_file_order(trips, limit)
     else:
         numbered = messages.dense_ids(trips)
-    return messages.encode_trip_events(numbered, iso_weekdays=iso_weekdays)
+    return messages.encode_trip_events(numbered, iso_weekdays=iso_weekdays, keep=keep)
+
+
+def replay_job(spark: SparkSession, input_path: str, topic_root: str, output: str, checkpoint: str, topic: str = "trips",
+               input_format: str | None = None, limit: int | None = None, max_records_per_trigger: int | None = None) -> DataFrame:
+    """Replay trips through a topic and the streaming count, and compare every cell with the batch gold table.
+
+    Takes the first ``limit`` trips in file order, or all. With ``max_records_per_trigger``
+    no micro-batch reads more records. What the topic can't carry shows as a difference: a
+    trip without a zone is published as zone 0, and a missing fare as 0.
+    """
+    publish_job(spark, input_path, topic, limit, input_format, topic_root=topic_root,
+                records_per_file=max_records_per_trigger or 100_000)
+    start_cell_counts(spark, topic_root, output, checkpoint, topic, max_records_per_trigger=max_records_per_trigger,
+                      available_now=True).awaitTermination()
+    trips = read_table(spark, input_path, input_format)
+    if limit is not None:
+        trips = messages.first_n_in_file_order(trips, limit)
+    return demand.reconcile_cells(demand.gold_features(trips), rollup_cells(spark, output))
 
 
 def split_requests_job(spark: SparkSession, requests: DataFrame, accepted_output: str,
