@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from zonedemand.plans import demand, drift, messages, monitoring, scoring, sinks, trend
+from zonedemand.plans import demand, dispatch, drift, messages, monitoring, scoring, serving, sinks, trend
 
 CASES = {
     "gold_features": (demand.gold_features, demand.GOLD_FEATURES_SQL),
@@ -37,6 +37,10 @@ CASES = {
     "request_outcome_summary": (scoring.request_outcome_summary, scoring.REQUEST_OUTCOME_SUMMARY_SQL),
     "model_summary": (scoring.model_summary, scoring.MODEL_SUMMARY_SQL),
     "model_drift": (drift.model_drift, drift.MODEL_DRIFT_SQL),
+    "tune_thresholds": (serving.tune_thresholds, serving.TUNE_THRESHOLDS_SQL),
+    "driver_balance": (dispatch.driver_balance, dispatch.DRIVER_BALANCE_SQL),
+    "driver_moves": (dispatch.driver_moves, dispatch.DRIVER_MOVES_SQL),
+    "profile_trips": (dispatch.profile_trips, dispatch.PROFILE_TRIPS_SQL),
     "land_bronze": (sinks.land_bronze, sinks.LAND_BRONZE_SQL),
 }
 

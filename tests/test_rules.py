@@ -12,9 +12,9 @@ from zonedemand.operators import demand, scoring
 
 
 def test_label_is_strictly_above_threshold(spark):
-    df = spark.createDataFrame([(11.0, 10.0), (10.0, 10.0), (2.0, 10.0)], "c double, t double")
+    df = spark.createDataFrame([(7.0, 6.75), (6.5, 6.5), (0.0, 0.25), (-1.0, -2.0)], "c double, t double")
     got = [r[0] for r in df.select(demand.demand_label(F.col("c"), F.col("t"))).collect()]
-    assert got == ["HIGH", "LOW", "LOW"]
+    assert got == ["HIGH", "LOW", "LOW", "HIGH"]
 
 
 def test_sigmoid_is_finite_and_symmetric(spark):
@@ -32,21 +32,19 @@ def test_decision_at_or_above_threshold(spark):
     assert got == ["HIGH", "LOW", "HIGH"]
 
 
-# A fixed model with hand-checked answers: score = -1.25 + 0.001 zone + 0.08 hour
-# + 0.02 weekday + 0.01 month + 0.45 weekend, threshold 0.5.
-FIXED = scoring.LinearModel(
-    1, ("PULocationID", "hour", "day_of_week", "month", "is_weekend"), (0.001, 0.08, 0.02, 0.01, 0.45), -1.25, 0.5)
+# A model made up for this test: score = 3 - 0.02 zone + 0.25 hour - 0.5 weekday + 0.125 month + 2 weekend.
+MADE_UP = scoring.LinearModel(
+    1, ("month", "is_weekend", "hour", "PULocationID", "day_of_week"), (0.125, 2.0, 0.25, -0.02, -0.5), 3.0, 0.75)
 
 
-def test_fixed_model_answers(spark):
+def test_model_answers_worked_out_by_hand(spark):
     req = spark.createDataFrame(
-        [(1, 161, 8, 2, 6, None), (2, 236, 18, 5, 6, 3.0), (3, 13, 3, 2, 6, None), (4, 161, 8, 1, 6, None)],
+        [(1, 125, 2, 4, 8, None), (2, 50, 4, 2, 8, 9.0), (3, 100, 0, 7, 4, None)],
         "request_id long, PULocationID int, hour int, day_of_week int, month int, ride_count double")
-    got = {r["request_id"]: r for r in scoring.score_requests(req, FIXED).collect()}
-    assert [(got[i]["probability_high"], got[i]["demand"]) for i in (1, 2, 3, 4)] == [
-        (0.4136, "LOW"), (0.6424, "HIGH"), (0.2897, "LOW"), (0.5202, "HIGH")]
-    assert got[4]["features_used"] == {"PULocationID": 161.0, "hour": 8.0, "day_of_week": 1.0, "month": 6.0,
-                                       "is_weekend": 1.0}
+    got = {r["request_id"]: r for r in scoring.score_requests(req, MADE_UP).collect()}
+    # 1: 3 - 2.5 + 0.5 - 2 + 1 = 0; 2: 3 - 1 + 1 - 1 + 1 = 3; 3: 3 - 2 + 0 - 3.5 + 0.5 + 2 = 0
+    assert [(got[i]["probability_high"], got[i]["demand"]) for i in (1, 2, 3)] == [(0.5, "LOW"), (0.9526, "HIGH"), (0.5, "LOW")]
+    assert got[3]["features_used"] == {"PULocationID": 100.0, "hour": 0.0, "day_of_week": 7.0, "month": 4.0, "is_weekend": 1.0}
     assert got[2]["recommendation"] != got[1]["recommendation"]
 
 

@@ -27,8 +27,10 @@ def confusion_counts(predictions: DataFrame, label: str = "label", prediction: s
     )
 
 
-def weighted_metrics(confusion: DataFrame) -> DataFrame:
-    """Accuracy and class-weighted precision, recall and F1 from confusion counts.
+def weighted_metrics(confusion: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accuracy and class-weighted precision, recall and F1 from each row of confusion counts.
+
+    The columns named in ``keep`` stay beside them.
 
     Classes are the label values present; a class never predicted has precision 0,
     and F1 is 0 when precision + recall is 0. All null when there are no rows.
@@ -49,6 +51,7 @@ def weighted_metrics(confusion: DataFrame) -> DataFrame:
         wr = wr + F.when(present, share * rec).otherwise(F.lit(0.0))
         wf = wf + F.when(present, share * f1).otherwise(F.lit(0.0))
     return confusion.select(
+        *keep,
         ((tp + tn) / n).alias("accuracy"),
         F.when(n.isNotNull(), wp).alias("weightedPrecision"),
         F.when(n.isNotNull(), wr).alias("weightedRecall"),

@@ -20,6 +20,7 @@ class TripColumns:
     """Column names of a trip table; defaults follow the public taxi trip schema."""
 
     pickup: str = "tpep_pickup_datetime"
+    dropoff: str = "tpep_dropoff_datetime"
     zone: str = "PULocationID"
     dropoff_zone: str = "DOLocationID"
     distance: str = "trip_distance"

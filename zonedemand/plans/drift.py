@@ -17,10 +17,9 @@ def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over views named after the tables): every scorable model is
-# paired with every labelled cell, scored as the scoring analyses score requests, and
-# its predicted class compared with the label.
+# paired with every labelled cell and scored as the scoring analyses score requests.
 
-MODEL_DRIFT_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """,
+SCORED_CELLS_SQL = "WITH" + _VALID_CELL_ROWS_SQL + """,
 models AS (
     SELECT * FROM demand_models WHERE len(coefficients) > 0 AND len(coefficients) = len(features)
 ),
@@ -42,7 +41,10 @@ p AS (
            CASE WHEN score >= 0 THEN 1.0 / (1.0 + exp(-abs(score)))
                 ELSE exp(-abs(score)) / (1.0 + exp(-abs(score))) END AS probability
     FROM s
-)
+)"""
+
+# The predicted class is compared with the label.
+MODEL_DRIFT_SQL = SCORED_CELLS_SQL + """
 SELECT CAST(model_id AS BIGINT) AS model_id, CAST(count(*) AS BIGINT) AS cells,
        CAST(count(*) FILTER (WHERE (probability >= threshold) <> (label = 1.0)) AS BIGINT) AS disagreeing,
        count(*) FILTER (WHERE (probability >= threshold) <> (label = 1.0)) / count(*) AS drift_share,
