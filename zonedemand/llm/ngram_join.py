@@ -208,8 +208,8 @@ def _pairs(both: DataFrame, percent: int) -> DataFrame:
 def _crowd_pairs(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) among the many members of a hub that may be similar: (hub, hub_component, doc_id, n_shingles, component).
 
-    All members have been compared with their hub, so of an unjoined pair one at least is
-    not similar to it. Two such documents are similar only if they share a part of what
+    Members that are similar to their hub are paired with it, which joins them up. Of any
+    other pair one at least is not similar to it. Two such documents are similar only if they share a part of what
     sets them apart from the hub, of at least ``common`` shingles. So they share one among
     their first differences in any fixed order. Shingles that the hub lacks come first, as
     these are rare: copies that were each changed in their own way never meet.
@@ -217,26 +217,30 @@ def _crowd_pairs(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = (crowd.join(sets.select("doc_id", F.col("shingles").alias("own")), "doc_id")
             .join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("base")), "hub"))
     apart = F.concat(F.array_sort(F.array_except("own", "base")), F.array_sort(F.array_except("base", "own")))
-    rows = both.select("hub", "hub_component", "doc_id", "component", F.size("own").alias("n_shingles"), apart.alias("apart")).withColumn("distance", F.size("apart"))
+    rows = both.select("hub", "hub_component", "doc_id", "component", F.size("own").alias("n_shingles"), apart.alias("apart"),
+                       F.size("base").alias("hub_size")).withColumn("distance", F.size("apart"))
+    similar = F.col("distance") * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("hub_size"))
     # With a document that is not similar to the hub, any other shares more than this part of its differences.
     least = F.floor(F.col("distance") * percent / (100 + percent))
     # Similar documents differ in at most a fixed part of their size, and so do their distances.
     first = F.least(F.col("distance"), F.floor(F.col("n_shingles") * (100 - percent) / percent) + 1)
 
     # Stored, so that the sets moved to get here are off the disks before differences are matched.
-    rows = written(rows.withColumns({"apart": F.slice("apart", F.lit(1), first.cast("int")), "first": first, "least": least}), "differences")
+    rows = written(rows.withColumns({"apart": F.slice("apart", F.lit(1), first.cast("int")), "first": first, "least": least, "similar": similar}), "differences")
     first, least = F.col("first"), F.col("least")
 
     def leading(table: DataFrame, count) -> DataFrame:
         return table.select("hub", *_MEMBER, "distance", F.posexplode(F.slice("apart", F.lit(1), count.cast("int"))).alias("rank", "difference"))
 
-    seekers = leading(rows.where("component <> hub_component"), first)
+    unjoined = rows.where("component <> hub_component")
+    seekers = leading(unjoined.where("not similar"), first)
     partners = leading(rows, F.least(first, F.col("distance") - least))
     partners = partners.select("hub", "difference", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, "distance", "rank")))
     different = F.floor((100 - percent) * (F.col("n_shingles") + F.col("other_n_shingles")) / (100 + percent))
     common = F.ceil((F.col("distance") + F.col("other_distance") - different) / 2)
     near = (F.col("rank") <= F.col("distance") - common) & (F.col("other_rank") <= F.col("other_distance") - common)
-    return _plausible(cut(_pairs(seekers.join(partners, ["hub", "difference"]).where(near), percent)), sets, percent)
+    found = _plausible(cut(_pairs(seekers.join(partners, ["hub", "difference"]).where(near), percent)), sets, percent)
+    return found.unionByName(unjoined.where("similar").select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")))
 
 
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -284,12 +288,15 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
 
     # Then everything that has to be looked up and isn't joined up yet.
     found = labelled(members)
-    hub = F.max_by(F.struct(F.col("doc_id").alias("hub"), F.col("component").alias("hub_component")), F.struct("degree", "doc_id"))
+    hub = F.max_by(F.struct(F.struct("degree", "doc_id").alias("hub"), F.col("component").alias("hub_component")), F.struct("degree", "doc_id"))
     mixed = cut(found.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), hub.alias("hub"))
                 .where("low < high").select("signature", "n", "hub.*"))
     seekers = labelled(lookups).join(mixed.where(F.col("n") <= CROWD).select("signature"), "signature")
     rest = _pairs(seekers.join(found.select("signature", *others), "signature"), percent)
     looked_up = mixed.where(F.col("n") > CROWD).join(lookups.select("signature").distinct(), "signature", "left_semi")
+    # One hub stands for all those of its component, so a document is held against each component once.
+    hubs = looked_up.groupBy("hub_component").agg(F.max("hub")["doc_id"].alias("hub"))
+    looked_up = looked_up.select("signature", "hub_component").join(hubs, "hub_component")
     crowd = found.join(looked_up, "signature").select("hub", "hub_component", *_MEMBER).distinct()
     rest = cut(rest.unionByName(_crowd_pairs(crowd, sets, percent)).distinct().join(tried, ["a", "b"], "left_anti"))
     groups = _joined(groups, rest, sets, percent)
