@@ -114,7 +114,8 @@ def ranked_documents(documents: DataFrame, target: DataFrame, percent: int = 5,
     """
     gains = bucket_gains(bucket_counts(documents), bucket_counts(target))
     scored = _weights(documents, gains).withColumn("score", F.col("weight") + gumbel_noise(F.col("doc_id"), seed))
-    scored = scored.withColumn("fit", F.col("score").isNotNull() & (F.col("n_words") >= least_words)).drop("n_words")
+    # Stored before it is sorted, as dividing rows into ranges reads them twice.
+    scored = cut(scored.withColumn("fit", F.col("score").isNotNull() & (F.col("n_words") >= least_words)).drop("n_words"))
     order = [F.col("fit").desc(), F.col("score").desc(), F.col("doc_id"), F.col("n_features"), F.col("weight")]
     scored = cut(scored.repartitionByRange(*order).sortWithinPartitions(*order))
     most = percent * scored.where("fit").count() // 100
