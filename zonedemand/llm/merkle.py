@@ -140,6 +140,7 @@ def audit(rows: DataFrame, levels: int = 3) -> DataFrame:
     """
     rows = rows.select("doc_id", "source", "leaf", F.coalesce("received", "leaf").alias("received"))
     order = ["source", "doc_id", "leaf", "received"]
+    rows = cut(rows)  # before the sort, as dividing rows into ranges reads them twice
     leaves = dense_ids(cut(rows.repartitionByRange(*order).sortWithinPartitions(*order)), "place", 0)
     sources = leaves.groupBy("source").agg(F.min("place").alias("first"), F.count("*").alias("nodes"))
     sources = cut(dense_ids(cut(sources.repartitionByRange("first").sortWithinPartitions("first")), "tree", 0).withColumnRenamed("source", "name"))
