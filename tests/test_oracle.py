@@ -41,6 +41,8 @@ CASES = {
     "driver_balance": (dispatch.driver_balance, dispatch.DRIVER_BALANCE_SQL),
     "driver_moves": (dispatch.driver_moves, dispatch.DRIVER_MOVES_SQL),
     "profile_trips": (dispatch.profile_trips, dispatch.PROFILE_TRIPS_SQL),
+    "best_paying_zones": (dispatch.best_paying_zones, dispatch.BEST_PAYING_ZONES_SQL),
+    "review_served_answers": (serving.review_served_answers, serving.REVIEW_SERVED_ANSWERS_SQL),
     "land_bronze": (sinks.land_bronze, sinks.LAND_BRONZE_SQL),
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonedemand.functions import calendar_columns, epoch_micros, pickup_timestamp
+from zonedemand.functions import calendar_columns, epoch_micros, nan_to_null, pickup_timestamp
 from zonedemand.operators.demand import demand_label
 from zonedemand.operators.trips import TAXI, TripColumns, parsed_pickup
 
@@ -61,3 +61,27 @@ def driver_moves(trips: DataFrame, zones: int = 263, cols: TripColumns = TAXI) -
     return matched.withColumn("_from", F.get(near, F.lit(0))).select(
         F.col("zone").alias("PULocationID"), *SLOT, (-F.col("balance")).alias("missing_drivers"), F.col("_from.from_zone").alias("from_zone"),
         F.col("_spare")[F.col("_from.from_zone")].alias("spare_drivers"), F.col("_from.drive_minutes").alias("drive_minutes"))
+
+
+def best_paying_zones(trips: DataFrame, k: int = 10, zones: int = 263, cols: TripColumns = TAXI) -> DataFrame:
+    """For each calendar slot: of the zones that run HIGH then, the ``k`` whose trips pay most per minute of driving.
+
+    A cell's pay is its summed fares by its summed minutes, over trips with a finite fare
+    and a drop-off after the pickup. Sums and quotient are decimals, so halves are rounded
+    up exactly (4 digits); equal pay goes to the smaller zone. Cells without such trips and
+    zones outside 1 to ``zones`` are left out. One scan, and one aggregate per cell.
+    """
+    pickup, fare = parsed_pickup(trips, cols), nan_to_null(F.col(cols.fare))
+    took = epoch_micros(_dropoff(trips, cols)) - epoch_micros(pickup)
+    pays = fare.isNotNull() & (F.abs(fare) < float("inf")) & (took > 0)
+    rides = trips.select(F.col(cols.zone).try_cast("int").alias("PULocationID"), *[c.alias(n) for n, c in calendar_columns(pickup).items()],
+                         F.when(pays, fare).cast("decimal(25,10)").alias("fare"), F.when(pays, took).alias("took"))
+    cells = rides.where(F.col("PULocationID").isNotNull() & F.col("hour").isNotNull()).groupBy("PULocationID", *SLOT).agg(
+        F.count(F.lit(1)).alias("ride_count"), F.sum("fare").cast("decimal(25,10)").alias("fare"), F.sum("took").alias("took"))
+    norm = F.avg("ride_count").over(Window.partitionBy("PULocationID"))
+    seconds = (F.col("took").cast("decimal(18,0)") * F.lit("0.000001").cast("decimal(6,6)")).cast("decimal(18,6)")
+    paid = cells.withColumn("norm", norm).where(
+        (demand_label(F.col("ride_count"), F.col("norm")) == "HIGH") & F.col("PULocationID").between(1, zones) & F.col("took").isNotNull()
+    ).withColumn("fare_per_minute", F.round(F.col("fare") * F.lit(60).cast("decimal(2,0)") / seconds, 4).cast("double"))
+    place = F.row_number().over(Window.partitionBy(*SLOT).orderBy(F.col("fare_per_minute").desc(), "PULocationID"))
+    return paid.withColumn("rank", place).where(F.col("rank") <= k).select(*SLOT, "rank", "PULocationID", "fare_per_minute", "ride_count")

@@ -253,6 +253,38 @@ def request_outcome_summary(requests: DataFrame, model: LinearModel | None) -> D
     return agg
 
 
+def served_answers(requests: DataFrame, models: DataFrame, model_type: str = "logistic_regression") -> DataFrame:
+    """Accepted requests with the model in service when they came (null before the first) and whether it answers HIGH.
+
+    In service is the usable model of the type that was exported last until then, of equal
+    times the one with the largest id. Each model is one branch of an expression, so
+    requests are neither joined nor sorted; the driver reads one row for each model.
+    """
+    rows = models.where((F.col("model_type") == model_type) & is_scorable() & F.col("exported_at").isNotNull()).select(
+        *_MODEL_FIELDS, F.col("exported_at").cast("timestamp_ntz").cast("string").alias("since")).orderBy("exported_at", "model_id").collect()
+    served = F.lit(None).cast("struct<model_id: bigint, high: boolean>")
+    for row in rows:
+        model = usable_model(row)
+        answer = F.struct(F.lit(model.model_id).cast("long").alias("model_id"), (model.probability(feature_values()) >= F.lit(model.cut)).alias("high"))
+        served = F.when(F.col("received_at") >= F.lit(row["since"]).cast("timestamp_ntz"), answer).otherwise(served)
+    return accepted_requests(requests).select("*", served.alias("_served")).select(
+        *requests.columns, F.col("_served.model_id").alias("model_id"), F.col("_served.high").alias("high"))
+
+
+def review_answers(served: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per model and zone: requests, HIGH answers, and how many of those with a labelled cell were answered right.
+
+    missed_high counts LOW answers where demand was HIGH. Requests that no model served
+    only count as requests.
+    """
+    slot = ["PULocationID", "hour", "day_of_week", "month"]
+    judged = served.join(cells.select(*slot, (F.col("label") == 1.0).alias("truth")), slot, "left")
+    right = F.col("high") == F.col("truth")
+    return judged.groupBy("model_id", "PULocationID").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("high").alias("high_answers"), F.count(right).alias("judged"),
+        F.count_if(right).alias("right_answers"), F.count_if(~F.col("high") & F.col("truth")).alias("missed_high"))
+
+
 def zone_slot_grid(spark: SparkSession, zones: int = 263) -> DataFrame:
     """Every (zone 1..zones, hour, day_of_week, month) slot, generated by ``range``.
 

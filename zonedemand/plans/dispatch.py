@@ -20,6 +20,11 @@ def driver_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dispatch.driver_moves(load(spark, tables_dir, "trips"))
 
 
+def best_paying_zones(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each calendar slot, the busy zones whose trips pay most per minute."""
+    return dispatch.best_paying_zones(load(spark, tables_dir, "trips"), k)
+
+
 def profile_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing and different values and the range of each trip column."""
     return profile.profile_table(load(spark, tables_dir, "trips"))
@@ -78,6 +83,28 @@ found AS (
 SELECT short.zone AS PULocationID, hour, day_of_week, month, -balance AS missing_drivers, from_zone, spare_drivers, drive_minutes
 FROM short LEFT JOIN (SELECT * FROM found WHERE place = 1) USING (zone, hour, day_of_week, month)"""
 
+BEST_PAYING_ZONES_SQL = """
+WITH rides AS (
+    SELECT PULocationID, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS day_of_week,
+           CAST(month(tpep_pickup_datetime) AS INTEGER) AS month, isfinite(fare_amount) AND tpep_dropoff_datetime > tpep_pickup_datetime AS pays,
+           fare_amount, epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) AS took
+    FROM trips WHERE tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL
+),
+cells AS (
+    SELECT PULocationID, hour, day_of_week, month, count(*) AS ride_count, sum(took) FILTER (WHERE pays) AS took,
+           sum(CAST(CASE WHEN pays THEN fare_amount END AS DECIMAL(18, 6))) AS fare
+    FROM rides GROUP BY ALL
+),
+busy AS (SELECT *, avg(ride_count) OVER (PARTITION BY PULocationID) AS norm FROM cells),
+paid AS (
+    SELECT *, round(CAST(fare * 60000000 AS DOUBLE) / took, 4) AS fare_per_minute
+    FROM busy WHERE ride_count > norm AND took > 0 AND PULocationID BETWEEN 1 AND 263
+)
+SELECT hour, day_of_week, month,
+       CAST(row_number() OVER (PARTITION BY hour, day_of_week, month ORDER BY fare_per_minute DESC, PULocationID) AS INTEGER) AS rank,
+       PULocationID, fare_per_minute, ride_count
+FROM paid QUALIFY rank <= 10"""
+
 _TRIP_COLUMNS = {
     "VendorID": "number", "tpep_pickup_datetime": "time", "tpep_dropoff_datetime": "time", "passenger_count": "double",
     "trip_distance": "double", "PULocationID": "number", "DOLocationID": "number", "store_and_fwd_flag": "text", "fare_amount": "double",

@@ -75,7 +75,7 @@ def request_outcome_summary(spark: SparkSession, tables_dir: str, model_id: int
 # when no model id is given. Scores add the intercept first, then each term in the
 # model's list order, as the Spark expression does.
 
-_ACCEPTED_SQL = """
+ACCEPTED_SQL = """
 (PULocationID BETWEEN 1 AND 263) IS TRUE AND (hour BETWEEN 0 AND 23) IS TRUE
 AND (day_of_week BETWEEN 1 AND 7) IS TRUE AND (month BETWEEN 1 AND 12) IS TRUE
 AND NOT (ride_count IS NOT NULL AND ((NOT isfinite(ride_count) AND NOT isinf(ride_count)) OR ride_count < 0))"""
@@ -91,7 +91,7 @@ _SCORED_REQUESTS_SQL = """
 WITH""" + _LATEST_MODEL_SQL + """,
 r AS (
     SELECT *, CASE WHEN day_of_week IN (1, 7) THEN 1.0 ELSE 0.0 END::DOUBLE AS is_weekend_value
-    FROM demand_requests WHERE """ + _ACCEPTED_SQL + """
+    FROM demand_requests WHERE """ + ACCEPTED_SQL + """
 ),
 s AS (
     SELECT r.request_id, model.model_id, coalesce(model.threshold, 0.5) AS threshold,
