@@ -204,3 +204,27 @@ def test_retrained_model_serves_from_its_export(spark, sf001, scratch):
     again = jobs.retrain_job(spark, table_path(sf001, "trips"), None, "logistic_regression", paths["models"], runs_table=f"{scratch}/log")
     assert again.logged and spark.read.parquet(f"{scratch}/log").where("kind = 'metric'").count() == 5
     assert read_models(spark, paths["models"]).count() == 2 and scoring.latest_usable_model(read_models(spark, paths["models"])).model_id == again.model_id
+
+
+def test_best_model_serves(spark, sf001, scratch):
+    from zonedemand.operators import demand, evaluation
+
+    trips, models = load(spark, sf001, "trips"), load(spark, sf001, "demand_models")
+    start = "2025-06-01 00:00:00"
+    with open(f"{scratch}/runs", "w") as f:
+        f.write("in the way")  # a log that can't be written must not fail the job
+    found = {r["model_id"]: r for r in jobs.promote_job(spark, trips, models, start, f"{scratch}/store", f"{scratch}/runs").collect()}
+    (new,) = [m for m, r in found.items() if r["is_new"]]
+    (serving,) = [m for m, r in found.items() if r["serves"]]
+    assert new == models.agg(F.max("model_id")).first()[0] + 1 and found[serving]["f1"] == max(r["f1"] for r in found.values())
+    exported = scoring.latest_usable_model(read_models(spark, f"{scratch}/store").unionByName(models.select(read_models(spark, f"{scratch}/store").columns)))
+    assert exported.model_id == serving
+    test = demand.training_table(trips.where(F.col("tpep_pickup_datetime") >= F.lit(start).cast("timestamp_ntz")))
+    for model_id in set(found) - {new}:
+        model = scoring.load_model(models, model_id)
+        scored = scoring.score_cells(test, model).withColumn("prediction", (F.col("demand") == "HIGH").cast("double"))
+        assert evaluation.classification_metrics(scored).first()["f1"] == pytest.approx(found[model_id]["f1"], abs=1e-12)
+    # Without test cells the latest stored model goes on serving; without earlier trips there is no new one.
+    late = jobs.promote_job(spark, trips, models, "2100-01-01 00:00:00").collect()
+    assert {r["f1"] for r in late} == {None} and [r["model_id"] for r in late if r["serves"]] == [scoring.latest_usable_model(models).model_id]
+    assert not any(r["is_new"] for r in jobs.promote_job(spark, trips, models, "1900-01-01 00:00:00").collect())

@@ -26,6 +26,23 @@ def _scored_bins(cells: DataFrame, models: list[LinearModel]) -> DataFrame:
         F.count_if("high").alias("high"), F.count_if(~F.col("high")).alias("low"))
 
 
+def _own_counts(bins: DataFrame) -> DataFrame:
+    """Per model: what it predicts HIGH at its own threshold, rightly and wrongly, and all HIGH and LOW labels."""
+    reached = lambda name: F.sum(F.when(F.col("own"), F.col(name)).otherwise(0))
+    return bins.groupBy("model_id", "threshold").agg(
+        reached("high").alias("tp"), reached("low").alias("fp"), F.sum("high").alias("high"), F.sum("low").alias("low"))
+
+
+def _f1(counts: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    full = counts.withColumns({"fn": F.col("high") - F.col("tp"), "tn": F.col("low") - F.col("fp")})
+    return weighted_metrics(full, keep).select(*keep, "f1")
+
+
+def models_f1(cells: DataFrame, models: list[LinearModel]) -> dict[int, float]:
+    """The F1 of each model at its own threshold, from one pass over labelled cells; empty without cells."""
+    return dict(map(tuple, _f1(_own_counts(_scored_bins(cells, models)), ("model_id",)).collect())) if models else {}
+
+
 def tune_thresholds(cells: DataFrame, models: list[LinearModel]) -> DataFrame:
     """Per model: its threshold and the F1 there, and of 0.01 ... 0.99 and its own the cut with the highest F1.
 
@@ -46,11 +63,8 @@ def tune_thresholds(cells: DataFrame, models: list[LinearModel]) -> DataFrame:
         *model, F.lit(False).alias("own"), "reached", (F.col("reached") / CUTS).alias("cut"), F.sum("high").over(reaching).alias("tp"),
         F.sum("low").over(reaching).alias("fp"), F.sum("high").over(everything).alias("high"), F.sum("low").over(everything).alias("low")
     ).where(F.col("reached").between(1, CUTS - 1)).drop("reached")
-    reach = lambda name: F.sum(F.when(F.col("own"), F.col(name)).otherwise(0))
-    own = bins.groupBy(*model).agg(reach("high").alias("tp"), reach("low").alias("fp"), F.sum("high").alias("high"), F.sum("low").alias("low")).withColumns(
-        {"own": F.lit(True), "cut": F.col("threshold")})
-    counts = grid.unionByName(own).withColumns({"fn": F.col("high") - F.col("tp"), "tn": F.col("low") - F.col("fp")})
-    cuts = weighted_metrics(counts, (*model, "own", "cut"))
+    own = _own_counts(bins).withColumns({"own": F.lit(True), "cut": F.col("threshold")})
+    cuts = _f1(grid.unionByName(own), (*model, "own", "cut"))
     best = F.min(F.struct((-F.col("f1")).alias("loss"), (~F.col("own")).alias("other"), "cut"))
     return cuts.groupBy(*model).agg(F.max(F.when(F.col("own"), F.col("f1"))).alias("f1"), best.alias("best")).select(
         *model, "f1", F.col("best.cut").alias("best_threshold"), (-F.col("best.loss")).alias("best_f1"))

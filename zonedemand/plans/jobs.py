@@ -16,7 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonedemand.operators import demand, messages, scoring, training
+from zonedemand.operators import demand, messages, scoring, training, tuning
+from zonedemand.operators.trips import parsed_pickup
 from zonedemand.sources.models import read_models, save_model
 from zonedemand.sources.tables import read_table, write_append, write_overwrite
 from zonedemand.streaming.jobs import rollup_cells, start_cell_counts
@@ -124,6 +125,48 @@ def retrain_and_score_job(spark: SparkSession, input_path: str, requests: DataFr
     return report
 
 
+def promote_job(spark: SparkSession, trips: DataFrame, models: DataFrame, test_start: str, store: str | None = None,
+                runs_table: str | None = None) -> DataFrame:
+    """Nightly gate before serving: (model_id, is_new, f1, serves) of a new model and the stored ones.
+
+    The new logistic model learns from the trips picked up before ``test_start``, and every
+    model is judged by its F1, at its own threshold, on the cells of the later trips alone.
+    The best one serves; equal or missing values go to a stored model first, then to the
+    latest export, then to the larger id. It is exported to ``store`` as the newest model.
+    The run is logged with every F1; a failure there doesn't fail the job. Without earlier
+    trips there is no new model.
+    """
+    pickup, start = parsed_pickup(trips), F.lit(test_start).cast("timestamp_ntz")
+    train, test = (demand.training_table(trips.where(part)) for part in (pickup < start, pickup >= start))
+    is_logistic = (F.col("model_type") == "logistic_regression") & scoring.is_scorable()
+    documents = {r["model_id"]: json.loads(r["doc"]) for r in models.where(is_logistic).select(
+        "model_id", F.to_json(F.struct(*models.columns), {"ignoreNullFields": "false"}).alias("doc")).collect()}
+    order = [r["model_id"] for r in models.where(is_logistic).orderBy("exported_at", "model_id").select("model_id").collect()]
+    new_id = None
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if rows := train.count():
+            new_id = (models.agg(F.max("model_id")).first()[0] or 0) + 1
+            intercept, coefficients = training.linear_terms(training.fit(train, "logistic_regression"))
+            documents[new_id] = {"model_id": new_id, "model_type": "logistic_regression", "features": list(scoring.FEATURES),
+                                 "coefficients": coefficients, "intercept": intercept, "threshold": scoring.DEFAULT_THRESHOLD,
+                                 "metrics": None, "training_rows": rows}
+    finally:
+        train.unpersist()
+    f1 = tuning.models_f1(test, [scoring.usable_model(d) for d in documents.values()])
+    ranked = [*([new_id] if new_id is not None else []), *order]  # of equal ones, the last is preferred
+    best = max(ranked, key=lambda m: (f1.get(m, -1.0), ranked.index(m)), default=None)
+    if store and best is not None:
+        save_model(spark, documents[best], store)
+    found = spark.createDataFrame([(m, m == new_id, f1.get(m), m == best) for m in ranked], "model_id long, is_new boolean, f1 double, serves boolean")
+    if runs_table:
+        try:
+            write_append(found.withColumn("run_at", F.current_timestamp()), runs_table)
+        except Exception as exc:  # the run record is best effort
+            log.warning("could not log the promotion run: %s", exc)
+    return found
+
+
 def publish_job(spark: SparkSession, input_path: str, topic: str, limit: int | None = None,
                 input_format: str | None = None, bootstrap: str | None = None,
                 topic_root: str | None = None, iso_weekdays: bool = True, partitions: int = 6,

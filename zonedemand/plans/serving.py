@@ -26,6 +26,12 @@ def tune_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tuning.tune_thresholds(demand.training_table(load(spark, tables_dir, "trips")), models)
 
 
+def promote_model(spark: SparkSession, tables_dir: str, test_start: str = "2025-06-01 00:00:00", store: str | None = None) -> DataFrame:
+    """A new model against the stored ones on the latest trips, and which of them serves from now on."""
+    return jobs.promote_job(spark, load(spark, tables_dir, "trips"), load(spark, tables_dir, "demand_models"), test_start,
+                            store or run_folder(spark, "models"), run_folder(spark, "promotions"))
+
+
 def review_served_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the models that were in service answered demand questions right, per model and zone."""
     served = scoring.served_answers(load(spark, tables_dir, "demand_requests"), load(spark, tables_dir, "demand_models"))

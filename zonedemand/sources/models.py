@@ -19,14 +19,13 @@ MODEL_SCHEMA = (
 def save_model(spark: SparkSession, document: dict, store: str) -> int:
     """Add a model document to a store and return the id it gets.
 
-    The id is the time of the export in microseconds, so later exports have larger ones;
-    exported_at is the same moment in UTC.
+    A document without an id gets the time of the export in microseconds, so later exports
+    have larger ones; exported_at is the same moment in UTC.
     """
     now = datetime.now(timezone.utc)
-    model_id = int(now.timestamp() * 1_000_000)
-    stamped = {"model_id": model_id, **document, "exported_at": now.replace(tzinfo=None).isoformat(timespec="microseconds")}
+    stamped = {"model_id": int(now.timestamp() * 1_000_000), **document, "exported_at": now.replace(tzinfo=None).isoformat(timespec="microseconds")}
     spark.createDataFrame([(json.dumps(stamped),)], "doc string").coalesce(1).write.mode("append").text(store)
-    return model_id
+    return stamped["model_id"]
 
 
 def read_models(spark: SparkSession, path: str) -> DataFrame:
