@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from zonedemand.operators import dispatch, hours, profile
 from zonedemand.plans.tables import load, table_path
 from zonedemand.session import run_folder
-from zonedemand.streaming import jobs
+from zonedemand.streaming import jobs, refresh
+
+
+def nightly_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cells that change when the live topic's new trips join the history, each trip once."""
+    store, gold, changes = (run_folder(spark, name) for name in ("refresh", "gold", "changes"))
+    return refresh.refresh_gold(spark, load(spark, tables_dir, "trips"), table_path(tables_dir, "live_trip_messages"), store, gold, changes)
 
 
 def driver_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
