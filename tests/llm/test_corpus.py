@@ -224,6 +224,15 @@ def test_languages_and_their_shares(spark):
     assert found[0]["score"] == 1 and found[1]["score"] == pytest.approx(0.75, abs=0.1)
 
 
+def test_language_filter_keeps_columns_of_any_name(spark):
+    pick = random.Random(3)
+    text = lambda: " ".join("".join(pick.choices(["ka", "lo", "mi"], k=3)) for _ in range(40))
+    rows = [(k, text() if k % 5 else None, "aa", k, "x") for k in range(40)]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", "lang", "my col-1", "score"])
+    kept = language_id.in_known_language(documents)
+    assert kept.columns == documents.columns and {r["my col-1"] for r in kept.collect()} == {k for k in range(40) if k % 5}
+
+
 def test_similar_lines_keep_one(spark):
     line = "the quick brown fox jumps over the lazy dog while it rains on the old stone bridge"
     texts = [line + "\nother words here", line.replace("lazy", "hazy"), "\n\n" + line, None, "short\nshort"]

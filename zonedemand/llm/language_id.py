@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from zonedemand.llm.text import chunks
 
@@ -149,8 +150,9 @@ def identify(documents: DataFrame, model: LanguageModel, penalty: float = 3.0) -
                 names=[*batch.schema.names, "lang_pred", "score", "languages"])
 
     kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in documents.schema)
-    return documents.mapInArrow(run, fields + "lang_pred string, score double, languages array<struct<lang string, share double>>")
+    share = StructType().add("lang", "string").add("share", "double")
+    schema = StructType([*documents.schema, *StructType().add("lang_pred", "string").add("score", "double").add("languages", ArrayType(share))])
+    return documents.mapInArrow(run, schema)
 
 
 def _lettered(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
