@@ -39,7 +39,7 @@ def contained_items(documents: DataFrame, items: DataFrame, shingle: int = 5, pe
     that share a doc_id or item_id give one row, with the best match.
     """
     sets = items.select("item_id", F.array_sort(F.array_distinct(shingle_hashes(F.col("text"), shingle))).alias("item")).where("size(item) > 0")
-    sets = cut(sets.withColumn("n", F.size("item")))
+    sets = cut(sets.withColumn("n", F.size("item"))).withColumn("number", F.monotonically_increasing_id())
     sketches = (sets.withColumn("sketch", F.slice("item", 1, F.expr(f"n - ceil(n * {percent} / 100) + 1").cast("int")))
                 .withColumn("class", F.floor(F.log2("n"))))
     classes = sketches.groupBy("class").agg(F.min("n").alias("least"), F.max(F.element_at("sketch", -1)).alias("bound"),
@@ -53,9 +53,11 @@ def contained_items(documents: DataFrame, items: DataFrame, shingle: int = 5, pe
     passes = -(-sum(c["shingles"] for c in classes) // PASS_SHINGLES)
     found = []
     for k in range(passes):
-        part = sketches.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).select("item_id", "item", "n", F.explode("sketch").alias("hash"))
+        part = sketches.where(F.pmod(F.xxhash64("number"), F.lit(passes)) == k)
+        # Sketches go without their items, so an item's shingles are broadcast once however long it is.
+        hits = searched.join(F.broadcast(part.select("number", F.explode("sketch").alias("hash"))), "hash")
         shared = F.size(F.array_intersect("item", "shingles"))
-        found.append(searched.join(F.broadcast(part), "hash").select("doc_id", "item_id", "n", shared.alias("shared"))
+        found.append(hits.join(F.broadcast(part.select("number", "item_id", "item", "n")), "number").select("doc_id", "item_id", "n", shared.alias("shared"))
                      .where(F.col("shared") * 100 >= F.col("n") * percent))
     return (reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("shared", "n")).alias("best")).select("doc_id", "item_id", F.col("best.n").alias("n_shingles"), F.col("best.shared").alias("n_shared")))
