@@ -79,8 +79,8 @@ def series_deltas(samples: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     predecessor of a bucket's first sample is the latest sample of the series' most
     recent earlier non-empty bucket: a per-bucket summary (one row per bucket) is
     shifted one bucket along the series and joined back on (series, bucket), which the
-    lagged rows are already partitioned by. One scan, and no task holds more than one
-    bucket of a series.
+    lagged rows are already partitioned by. The summary and the lagged rows each read the
+    samples, and no task holds more than one bucket of a series.
     """
     b = bucket_seconds * MICROS
     t = epoch_micros(F.col("sample_ts"))
