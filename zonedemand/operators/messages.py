@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -64,20 +65,19 @@ def parse_events(messages: DataFrame, iso_weekdays: bool = True, keep: tuple[str
     """
     # Some producers write bare NaN and Infinity, which JSON doesn't have; they read as null.
     text = F.regexp_replace(_text(F.col("value")), r"([:\[,]\s*)-?(NaN|Infinity)(\s*[,}\]])", "$1null$3")
-    # Naming the (default) parse mode keeps one whole-record parse: without options the
-    # optimizer splits from_json into a separate parse per extracted field.
-    ev = F.from_json(text, EVENT_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
     # Spark's parsers stop at the end of the first value. Only text that is one whole value fits
-    # both into a list and into an object.
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    whole = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
-    is_object = (text.rlike(r"^\s*\{") & F.coalesce(alone, F.lit(False)) & F.coalesce(whole, F.lit(False))
-                 & F.is_valid_utf8(F.col("value").cast("string")))
+    # both into a list and into an object. Naming the (default) parse mode keeps one parse for all fields.
+    listed = F.from_json(F.concat(F.lit("["), "_text", F.lit("]")), ArrayType(EVENT_SCHEMA), {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    whole = (F.json_object_keys(F.concat(F.lit('{"v":'), "_text", F.lit("}"))) == F.array(F.lit("v"))) & F.is_valid_utf8(F.col("value").cast("string"))
+    read = messages.select(*keep, "value", text.alias("_text")).select(*keep, "value", listed.alias("_listed"), whole.alias("_whole"))
+    # Taken out of its list by a generator, past which no filter is pushed: a filter would parse again.
+    read = read.select(*keep, "value", F.explode_outer(F.when(F.col("_whole") & (F.size("_listed") == 1), F.col("_listed"))).alias("_event"))
+    ev = F.col("_event")
     ts = pickup_timestamp(ev["tpep_pickup_datetime"], StringType())
     derived = calendar_columns(ts)
     sent_dow = ev["day_of_week"]
     dow = iso_to_sunday_first(sent_dow) if iso_weekdays else sent_dow
-    parsed = messages.select(
+    parsed = read.select(
         *keep, "value",
         ev["event_id"].alias("event_id"),
         ts.alias("pickup_ts"),
@@ -89,7 +89,7 @@ def parse_events(messages: DataFrame, iso_weekdays: bool = True, keep: tuple[str
         F.coalesce(ev["hour"], derived["hour"]).alias("hour"),
         F.coalesce(ev["month"], derived["month"]).alias("month"),
         F.coalesce(dow, derived["day_of_week"]).cast("int").alias("day_of_week"),
-        is_object.alias("_is_object"),
+        ev.isNotNull().alias("_is_object"),
     )
     reason = (
         F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("no_value"))
