@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from zonedemand.plans import demand, dispatch, drift, messages, monitoring, scoring, serving, sinks, trend
+from zonedemand.plans import demand, dispatch, drift, messages, monitoring, planning, scoring, serving, sinks, trend
 
 CASES = {
     "gold_features": (demand.gold_features, demand.GOLD_FEATURES_SQL),
@@ -42,6 +42,7 @@ CASES = {
     "driver_moves": (dispatch.driver_moves, dispatch.DRIVER_MOVES_SQL),
     "profile_trips": (dispatch.profile_trips, dispatch.PROFILE_TRIPS_SQL),
     "best_paying_zones": (dispatch.best_paying_zones, dispatch.BEST_PAYING_ZONES_SQL),
+    "forecast_next_week": (planning.forecast_next_week, planning.FORECAST_NEXT_WEEK_SQL),
     "review_served_answers": (serving.review_served_answers, serving.REVIEW_SERVED_ANSWERS_SQL),
     "land_bronze": (sinks.land_bronze, sinks.LAND_BRONZE_SQL),
 }
