@@ -205,6 +205,17 @@ def _pairs(both: DataFrame, percent: int) -> DataFrame:
             .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
 
 
+def _difference_keys(batches: Iterator[pa.RecordBatch]):
+    """What sets documents apart from a hub, as keys that differ from hub to hub; places count from 0."""
+    for batch in batches:
+        apart = batch.column("apart")
+        counts = apart.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(counts)), counts)
+        places = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
+        salt = mix(batch.column("salt").to_numpy().view(np.uint64))
+        yield batch.column("doc_id"), owners, places, mix(apart.flatten().to_numpy().view(np.uint64) + salt[owners]), None
+
+
 def _crowd_pairs(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) among the many members of a hub that may be similar: (hub, hub_component, doc_id, n_shingles, component).
 
@@ -229,13 +240,16 @@ def _crowd_pairs(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     rows = written(rows.withColumns({"apart": F.slice("apart", F.lit(1), first.cast("int")), "first": first, "least": least, "similar": similar}), "differences")
     first, least = F.col("first"), F.col("least")
 
-    def leading(table: DataFrame, count) -> DataFrame:
-        return table.select("hub", *_MEMBER, "distance", F.posexplode(F.slice("apart", F.lit(1), count.cast("int"))).alias("rank", "difference"))
-
+    seeks = (F.col("component") != F.col("hub_component")) & ~F.col("similar")
+    offered = F.least(first, F.col("distance") - least)
+    # Most differences are a document's own. Only those that others share are matched one by one.
+    sent = rows.select(F.struct("hub", "doc_id").alias("doc_id"), F.xxhash64("hub").alias("salt"),
+                       F.slice("apart", F.lit(1), F.when(seeks, first).otherwise(offered).cast("int")).alias("apart"))
+    shared = recurring(sent, _difference_keys).select("doc_id.*", F.col("place").alias("rank"), F.col("key").alias("difference"))
+    shared = written(shared.join(rows.drop("apart"), ["hub", "doc_id"]), "shared-differences")
     unjoined = rows.where("component <> hub_component")
-    seekers = leading(unjoined.where("not similar"), first)
-    partners = leading(rows, F.least(first, F.col("distance") - least))
-    partners = partners.select("hub", "difference", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, "distance", "rank")))
+    seekers = shared.where(seeks).select("hub", *_MEMBER, "distance", "rank", "difference")
+    partners = shared.where(F.col("rank") < offered).select("hub", "difference", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, "distance", "rank")))
     different = F.floor((100 - percent) * (F.col("n_shingles") + F.col("other_n_shingles")) / (100 + percent))
     common = F.ceil((F.col("distance") + F.col("other_distance") - different) / 2)
     near = (F.col("rank") <= F.col("distance") - common) & (F.col("other_rank") <= F.col("other_distance") - common)
