@@ -7,8 +7,9 @@ and test table follows from these counts, which grow with zones and months, not
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from zonedemand.operators.trips import TAXI, TripColumns
 
 RESULT = ("month_start date, train_rows long, test_rows long, high_rows long, accuracy double, f1 double, auc double, "
           "guess_accuracy double, guess_f1 double")
+#: Months whose models are fitted at the same time; a fit is many short jobs that leave most cores idle.
+PARALLEL = 5
 SLOT = ("PULocationID", "hour", "day_of_week")
 
 
@@ -72,7 +75,10 @@ def backtest_months(trips: DataFrame, first_month: dt.date, last_month: dt.date,
     """
     counts = dated_counts(trips, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = [row for month in months_between(first_month, last_month) if (row := _judge_month(counts, month))]
+        counts.count()
+        judge = inheritable_thread_target(trips.sparkSession)(lambda month: _judge_month(counts, month))
+        with ThreadPoolExecutor(PARALLEL) as pool:
+            rows = [row for row in pool.map(judge, months_between(first_month, last_month)) if row]
     finally:
         counts.unpersist()
     return trips.sparkSession.createDataFrame(rows, RESULT)
