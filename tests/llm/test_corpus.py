@@ -277,6 +277,25 @@ def test_similar_lines_equal_all_pairs_among_unrelated_ones(spark, monkeypatch,
     assert _line_components(spark, lines) == [label[k] for k in range(len(lines))]
 
 
+def test_parities_rule_out_unlike_lines_only(spark):
+    pick = random.Random(8)
+    lines = ["".join(pick.choices("abcdefgh ", k=300)) for _ in range(40)]
+    lines += [x[:150] + "#" + x[151:] for x in lines]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_key long, line string")
+    pairs = spark.createDataFrame(list(itertools.combinations(range(80), 2)), "a long, b long")
+    left = line_dedup._plausible(pairs, line_dedup._sketches(table, 5), 80)
+    assert sorted(map(tuple, left.collect())) == [(k, k + 40) for k in range(40)]
+
+
+def test_similar_lines_that_mix_scripts(spark):
+    pick = random.Random(9)
+    han = "".join(chr(pick.randrange(0x4E00, 0x9FA5)) for _ in range(60))
+    latin = "".join(pick.choices("abcdfghijklnop ", k=120))
+    # Few characters here begin a shingle of a signature, or all of them stand in one half.
+    lines = [latin + han, latin[:60] + "!" + latin[61:] + han, latin * 2, latin * 2 + "!", latin[::-1] + han[::-1]]
+    assert _line_components(spark, lines) == [0, 0, 2, 2, 4]
+
+
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
