@@ -104,6 +104,24 @@ def test_cap_holds_or_is_refused(spark, scratch, live_rows):
         stream_jobs.start_intake_log(spark, path, f"{scratch}/log2", f"{scratch}/ckpt2", max_records_per_trigger=29, available_now=True)
 
 
+def test_intake_log_takes_no_job_beyond_the_count(spark, scratch):
+    writer, context = stream_jobs.IntakeWriter(f"{scratch}/log"), spark.sparkContext
+
+    def jobs(run) -> int:
+        group = f"intake-{run}"
+        context.setJobGroup(group, "")
+        run()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    records = spark.range(5)
+    assert jobs(lambda: writer(records, 3)) == jobs(lambda: records.count())
+    writer(spark.range(7), 3)  # the same batch again, as after a crash
+    writer(spark.range(4), 4)
+    log = stream_jobs.intake_per_batch(spark, f"{scratch}/log")
+    assert sorted(map(tuple, log.collect())) == [(3, 7), (4, 4)]
+
+
 def test_published_records_have_offsets_without_gaps(spark, scratch, monkeypatch):
     monkeypatch.setattr(topic, "_OFFSET_CHUNK", 40)
     trips = spark.range(300).select((F.col("id") % 5 * (F.col("id") % 2)).cast("int").alias("PULocationID"), F.lit(JULY).alias("tpep_pickup_datetime"),
