@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from zonedemand.operators import evaluation, messages, monitoring, training
+from zonedemand.operators import evaluation, messages, monitoring, profile, training
 from zonedemand.plans import demand as demand_plans
 from zonedemand.plans import jobs
 from zonedemand.plans import messages as message_plans
@@ -268,3 +268,12 @@ def test_series_deltas_carry_across_empty_buckets(spark):
             prev = (float(i - 1), float(s - offsets[i - 1])) if i else (None, None)
             want[(job, t0 + dt.timedelta(seconds=s))] = prev
     assert got == want
+
+
+def test_profile_deals_rows_over_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(profile, "TASK_ROWS", 50)
+    table = spark.range(0, 1000, 1, 1).select("id", (F.col("id") % 3).cast("double").alias("few"))
+    found = profile.profile_table(table)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_portion" in plan and plan.count(", 20), REPARTITION_BY_NUM") >= 2
+    assert {r["column_name"]: (r["rows"], r["distinct_values"], r["max_number"]) for r in found.collect()} == {"id": (1000, 1000, 999.0), "few": (1000, 3, 2.0)}

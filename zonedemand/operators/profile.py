@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, FractionalType, IntegralType, StringType, TimestampNTZType, TimestampType
@@ -9,6 +11,9 @@ from pyspark.sql.types import DataType, DateType, DecimalType, FractionalType, I
 # A value in the slot of its kind; the others are null.
 _SLOTS = (("whole", "long"), ("real", "double"), ("text", "string"), ("moment", "timestamp_ntz"))
 
+#: Rows whose values a task gathers at a time, on average. It holds every different one.
+TASK_ROWS = 250_000
+
 
 def _slotted(name: str, dtype: DataType) -> Column:
     value, slots = F.col(f"`{name}`"), {}
@@ -30,13 +35,18 @@ def _slotted(name: str, dtype: DataType) -> Column:
 def profile_table(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls, NaNs, exact number of different values, and extremes.
 
-    One scan: each row gives one (column, value) pair for each column, equal pairs are
-    counted (within tasks first, so a hot value never gathers), and the counts are summed
-    up by column. An empty table gives one row for each column too. Extremes that don't
-    apply to a column's type are null.
+    Rows are counted and dealt at random over portions of bounded size, so that no task
+    needs memory in proportion to its file. Each row gives one (column, value) pair for
+    each column, equal pairs are counted (within portions first, so a hot value never
+    gathers), and the counts are summed up by column. An empty table gives one row for each
+    column too. Extremes that don't apply to a column's type are null.
     """
-    pairs = table.select(F.explode(F.array(*[_slotted(f.name, f.dataType) for f in table.schema])).alias("p")).select("p.*")
-    values = pairs.groupBy("column_name", *[k for k, _ in _SLOTS]).agg(F.count(F.lit(1)).alias("n"))
+    portions = max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / TASK_ROWS))
+    pairs = F.explode(F.array(*[_slotted(f.name, f.dataType) for f in table.schema])).alias("p")
+    dealt = table.withColumn("_portion", F.floor(F.rand(0) * portions)).repartition(portions, "_portion")
+    pair = ["column_name", *[k for k, _ in _SLOTS]]
+    counted = dealt.select("_portion", pairs).select("_portion", "p.*").groupBy("_portion", *pair).agg(F.count(F.lit(1)).alias("n"))
+    values = counted.repartition(portions, *pair).groupBy(*pair).agg(F.sum("n").alias("n"))
     null = F.coalesce(*[F.col(k).cast("string") for k, _ in _SLOTS]).isNull()
     nan = F.coalesce(F.isnan("real"), F.lit(False))
     number = F.when(~nan, F.coalesce(F.col("real"), F.col("whole").cast("double")))
