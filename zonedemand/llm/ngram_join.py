@@ -228,7 +228,7 @@ def _crowd_pairs(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = (crowd.join(sets.select("doc_id", F.col("shingles").alias("own")), "doc_id")
             .join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("base")), "hub"))
     apart = F.concat(F.array_sort(F.array_except("own", "base")), F.array_sort(F.array_except("base", "own")))
-    rows = both.select("hub", "hub_component", "doc_id", "component", F.size("own").alias("n_shingles"), apart.alias("apart"),
+    rows = both.select("hub", "hub_component", "doc_id", "component", F.size("own").alias("n_shingles"), apart.alias("apart"), F.size(F.array_except("own", "base")).alias("added"),
                        F.size("base").alias("hub_size")).withColumn("distance", F.size("apart"))
     similar = F.col("distance") * (100 + percent) <= (100 - percent) * (F.col("n_shingles") + F.col("hub_size"))
     # With a document that is not similar to the hub, any other shares more than this part of its differences.
@@ -248,11 +248,15 @@ def _crowd_pairs(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shared = recurring(sent, _difference_keys).select("doc_id.*", F.col("place").alias("rank"), F.col("key").alias("difference"))
     shared = written(shared.join(rows.drop("apart"), ["hub", "doc_id"]), "shared-differences")
     unjoined = rows.where("component <> hub_component")
-    seekers = shared.where(seeks).select("hub", *_MEMBER, "distance", "rank", "difference")
-    partners = shared.where(F.col("rank") < offered).select("hub", "difference", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, "distance", "rank")))
+    seekers = shared.where(seeks).select("hub", *_MEMBER, "distance", "added", "rank", "difference")
+    partners = shared.where(F.col("rank") < offered).select("hub", "difference", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, "distance", "added", "rank")))
     different = F.floor((100 - percent) * (F.col("n_shingles") + F.col("other_n_shingles")) / (100 + percent))
     common = F.ceil((F.col("distance") + F.col("other_distance") - different) / 2)
-    near = (F.col("rank") <= F.col("distance") - common) & (F.col("other_rank") <= F.col("other_distance") - common)
+    # From the first shared difference on, no more can be shared than the shorter rest has: of what the hub lacks, and of what only it has.
+    lacked = F.least(F.col("distance") - F.col("added"), F.col("other_distance") - F.col("other_added"))
+    most = F.when(F.col("rank") < F.col("added"), F.least(F.col("added") - F.col("rank"), F.col("other_added") - F.col("other_rank")) + lacked).otherwise(
+        F.least(F.col("distance") - F.col("rank"), F.col("other_distance") - F.col("other_rank")))
+    near = most >= common
     found = _plausible(cut(_pairs(seekers.join(partners, ["hub", "difference"]).where(near), percent)), sets, percent)
     return found.unionByName(unjoined.where("similar").select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")))
 
