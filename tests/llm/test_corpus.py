@@ -6,8 +6,10 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,6 +202,18 @@ def test_similar_vectors_of_many_lengths(spark):
     assert found == {k: k - k % 2 for k in range(40, 2_400)}
 
 
+def test_large_groups_of_similar_vectors_take_little_memory():
+    pick = np.random.default_rng(5)
+    vectors = pick.normal(size=16) + pick.normal(size=(3_000, 16)) * 0.01
+    frame = pd.DataFrame({"vec_id": range(3_000), "n": 1, "embedding": list(vectors), "one": 0, "other": 0, "side": 0})
+    tracemalloc.start()
+    found = embedding_dedup._compare(frame, 0.95)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3_000 and (found["links"] == 2_999).all() and (found["least"] == 0).all()
+    assert peak < 60e6  # eight bytes for each pair would be 72e6
+
+
 def test_secrets_equal_single_expressions(spark):
     # Credentials made up for this test.
     parts = ["password: secret: abcdefgh", "API_KEY='Zm9vYmFy+/12='", "token=x", "AKIA" + "Q7" * 9, "AKIAX", "é" * 5, "0123456789abcdef" * 3, "plain words", "\n", "ghp_" + "a1" * 20]

@@ -4,7 +4,9 @@ On unit vectors a cosine bound is a bound e on Euclidean distance. Pivots divide
 vectors into cells by the nearest one. If x lies in the cell of p and a partner within e
 in that of q, the triangle inequality keeps x within e of the plane between p and q, so x
 is copied to the cell of q only then. After that each cell is joined on its own. A large
-cell is divided into blocks, and each pair of blocks is compared as one matrix product.
+cell is divided into blocks, and each pair of blocks is compared by matrix products, a
+strip at a time. Where vectors form no clusters, planes rule out little, and the number of
+products grows with the square of the table.
 """
 
 from __future__ import annotations
@@ -17,7 +19,10 @@ from pyspark.sql import functions as F
 from zonedemand.llm.components import checked, connected_components, cut
 
 #: Vectors for each pivot, most pivots, and vectors of a block.
-PER_PIVOT, MOST_PIVOTS, BLOCK = 10_000, 512, 3_000
+PER_PIVOT, MOST_PIVOTS, BLOCK = 10_000, 512, 8_000
+
+#: Vectors of a block that are compared with another block at once, and the most that single precision can be off.
+STRIP, MARGIN = 256, 1e-4
 
 
 def _unit(column: pd.Series) -> np.ndarray:
@@ -52,38 +57,53 @@ def _fields(table: DataFrame) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema)
 
 
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Union-find: joins the sets of each a and b, where root holds a smaller or equal member for each one."""
+    while True:
+        a, b = root[a], root[b]
+        apart = a != b
+        if not apart.any():
+            return
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def _compare(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
     """Of one pair of blocks: for each vector its number of partners and the smallest id reached."""
     sides = [frame[frame["side"] == k] for k in (0, 1)]
     same = frame["one"].iloc[0] == frame["other"].iloc[0]
     a, b = (sides[0], sides[0]) if same else sides
-    if not len(a) or not len(b):
+    x, y = (_unit(side["embedding"]) if len(side) else np.zeros((0, 1)) for side in (a, b))
+    if not len(x) or not len(y):
         return pd.DataFrame({"vec_id": [], "links": [], "least": []})
-    x, y = _unit(a["embedding"]), _unit(b["embedding"])
-    # Single precision is off by less than the margin, so it tells which rows need the exact product.
-    rough = x.astype(np.float32) @ y.astype(np.float32).T
-    if same:
-        np.fill_diagonal(rough, -1)
-    near = rough.max(axis=1) >= cosine - 1e-4
-    if not near.any():
-        return pd.DataFrame({"vec_id": [], "links": [], "least": []})
-    linked = np.zeros(rough.shape, dtype=bool)
-    linked[near] = x[near] @ y.T >= cosine
-    if same:
-        np.fill_diagonal(linked, False)
-    ids = [a["vec_id"].to_numpy(), b["vec_id"].to_numpy()]
-    least, most = [x.copy() for x in ids], np.iinfo(np.int64).max
-    while True:
-        before = [x.copy() for x in least]
-        least[1] = np.minimum(least[1], np.where(linked, least[0][:, None], most).min(axis=0))
+    both = a if same else pd.concat([a, b])
+    ids, n, shift = both["vec_id"].to_numpy(), both["n"].to_numpy(), 0 if same else len(a)
+    links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+    short_x, short_y = x.astype(np.float32), y.astype(np.float32)
+    for start in range(0, len(x), STRIP):
+        first = start if same else 0  # each pair of one block once
+        rough = short_x[start:start + STRIP] @ short_y[first:].T
+        if same:
+            np.fill_diagonal(rough, -1)
+        # Single precision is off by less than the margin, so it tells which rows need the exact product.
+        some = np.flatnonzero(rough.max(axis=1) >= cosine - MARGIN)
+        if not len(some):
+            continue
+        rough = rough[some]
+        linked, unsure = rough >= cosine, (np.abs(rough - cosine) <= MARGIN).any(axis=1)
+        linked[unsure] = x[start + some[unsure]] @ y[first:].T >= cosine
         if same:
-            least[0] = np.minimum(least[0], least[1])
-        least[0] = np.minimum(least[0], np.where(linked, least[1][None], most).min(axis=1))
-        if all((x == y).all() for x, y in zip(before, least)):
-            break
-    counts = [linked @ b["n"].to_numpy(), a["n"].to_numpy() @ linked]
-    out = pd.concat([pd.DataFrame({"vec_id": i, "links": c, "least": m}) for i, c, m in zip(ids[:1 if same else 2], counts, least)])
-    return out[out["links"] > 0]
+            linked &= np.arange(len(y) - first) > some[:, None]
+        rows, columns = np.nonzero(linked)
+        rows, columns = start + some[rows], shift + first + columns
+        np.add.at(links, rows, n[columns])
+        np.add.at(links, columns, n[rows])
+        _join(root, rows, columns)
+    least = ids.copy()
+    np.minimum.at(least, root, ids)
+    return pd.DataFrame({"vec_id": ids, "links": links, "least": least[root]})[links > 0]
 
 
 def similar_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
