@@ -291,6 +291,24 @@ def test_similar_lines_equal_all_pairs_among_unrelated_ones(spark, monkeypatch,
     assert _line_components(spark, lines) == [label[k] for k in range(len(lines))]
 
 
+def test_lines_with_a_common_phrase_need_no_table_of_shingles(spark, monkeypatch):
+    pick = random.Random(7)
+    text = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    phrase = "Mumm" * 3 + text(30)
+    lines = [phrase + text(60) for _ in range(80)]
+    lines += [x[:-1] + "#" for x in lines[:5]]
+    stored, write = {}, line_dedup.written
+
+    def counted(table, name):
+        out = write(table, name)
+        stored[name] = out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup, "written", counted)
+    assert _line_components(spark, lines) == [*range(80), *range(5)]
+    assert stored["crowded-shingles"] == 0
+
+
 def test_parities_rule_out_unlike_lines_only(spark):
     pick = random.Random(8)
     lines = ["".join(pick.choices("abcdefgh ", k=300)) for _ in range(40)]
