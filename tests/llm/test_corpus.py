@@ -309,6 +309,33 @@ def test_lines_with_a_common_phrase_need_no_table_of_shingles(spark, monkeypatch
     assert stored["crowded-shingles"] == 0
 
 
+def test_near_copies_are_paired_once(spark):
+    pick = random.Random(10)
+    line = "".join(pick.choices("abcdefgh ", k=200))
+    table = spark.createDataFrame([(k, line[:40 * k] + "#" + line[40 * k + 1:]) for k in range(4)], "line_key long, line string")
+    sketches = line_dedup._sketches(table, 5)
+    members = sketches.selectExpr("explode(sequence(line_key, 9)) as band", "line_key", "size", "line_key as component")
+    paired = line_dedup._paired(members, sketches, 80).select("line_key", "other_line_key").collect()
+    assert sorted(map(tuple, paired)) == list(itertools.combinations(range(4), 2))
+
+
+def test_lines_that_share_one_phrase_are_not_compared(spark, monkeypatch):
+    pick = random.Random(11)
+    text = lambda: "".join(pick.choices("abcdefgh ", k=60))
+    # The phrase holds a single shingle of the kind that signatures take first.
+    lines = [text() + "Mabcdefghhgfedcb" + text() for _ in range(40)]
+    lines += [x[:-1] + "#" for x in lines[:5]]
+    sizes, sketches = [], line_dedup._sketches
+
+    def counted(needed, shingle):
+        sizes.append(needed.count())
+        return sketches(needed, shingle)
+
+    monkeypatch.setattr(line_dedup, "_sketches", counted)
+    assert _line_components(spark, lines) == [*range(40), *range(5)]
+    assert sizes == [10]
+
+
 def test_parities_rule_out_unlike_lines_only(spark):
     pick = random.Random(8)
     lines = ["".join(pick.choices("abcdefgh ", k=300)) for _ in range(40)]
